@@ -19,13 +19,17 @@ def read_record_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: str | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Records as a stream from a folder (or glob) of Parquet files.
+    """Records as a stream from a folder of Parquet files.
 
-    The schema is fixed, never inferred.  Files are processed once each; the
-    per-trigger limits change batching only.
+    The schema is fixed, never inferred.  ``file_glob`` restricts the folder
+    to matching file names.  Files are processed once each, tracked in the
+    query checkpoint; the per-trigger limits change batching only.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navlake.sources.feed import read_records
+from navlake.sources.feed import read_record_stream, read_records
 from navlake.sources.table import read_error_records, read_nav_table
 
 FEED = "nav_feed"
@@ -31,3 +31,10 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_error_records(spark, table_path(data_dir, REJECTS))
+
+
+def stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A record table (``nav_feed`` or ``nav_rejects``) read as a stream."""
+    return read_record_stream(
+        spark, data_dir.rstrip("/"), max_files_per_trigger=max_files_per_trigger, file_glob=f"{table}.parquet"
+    )
