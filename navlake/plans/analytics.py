@@ -152,3 +152,143 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return r.groupBy("Scheme_Category").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "Scheme_Category", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# queries above return; tests compare each query with its statement.
+_USABLE_DAILY = r"""
+u AS (
+  SELECT Scheme_Code, Date, TRY_CAST(Net_Asset_Value AS DOUBLE) AS nav, Mutual_Fund_Family, Scheme_Category
+  FROM nav_landed
+  WHERE Scheme_Code <> 0 AND Date IS NOT NULL
+    AND regexp_full_match(Net_Asset_Value, '([0-9]+\.?[0-9]*|\.[0-9]+)')
+    AND TRY_CAST(Net_Asset_Value AS DOUBLE) > 0
+),
+d AS (SELECT Scheme_Code, Date, max(nav) AS nav FROM u GROUP BY Scheme_Code, Date)"""
+
+_RETURNS = _USABLE_DAILY + r""",
+r AS (
+  SELECT Scheme_Code, Date,
+         lag(Date) OVER (PARTITION BY Scheme_Code ORDER BY Date) AS prev_date,
+         nav, lag(nav) OVER (PARTITION BY Scheme_Code ORDER BY Date) AS prev_nav
+  FROM d
+),
+ret AS (SELECT *, nav / prev_nav - 1 AS ret FROM r WHERE prev_date IS NOT NULL),
+cat AS (
+  SELECT Scheme_Code, Date, min(Scheme_Category) AS Scheme_Category
+  FROM u WHERE Scheme_Category IS NOT NULL GROUP BY Scheme_Code, Date
+),
+cret AS (SELECT ret.*, cat.Scheme_Category FROM ret JOIN cat USING (Scheme_Code, Date))"""
+
+DAILY_NAV_RETURNS_SQL = "WITH " + _RETURNS + "\nSELECT Scheme_Code, Date, prev_date, nav, prev_nav, ret FROM ret"
+
+NAV_JUMP_OUTLIERS_SQL = (
+    "WITH " + _RETURNS + "\nSELECT Scheme_Code, Date, prev_date, prev_nav, nav, ret FROM ret WHERE abs(ret) > 0.2"
+)
+
+ROLLING_NAV_AVERAGE_SQL = "WITH " + _USABLE_DAILY + r"""
+SELECT Scheme_Code, Date, nav,
+       avg(nav) OVER w AS avg_20,
+       CAST(count(nav) OVER w AS INTEGER) AS n_obs
+FROM d
+WINDOW w AS (PARTITION BY Scheme_Code ORDER BY Date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+NAV_ASOF_CALENDAR_SQL = "WITH " + _USABLE_DAILY + r""",
+cal AS (SELECT DISTINCT Date FROM u),
+life AS (SELECT Scheme_Code, min(Date) AS f, max(Date) AS l FROM d GROUP BY Scheme_Code),
+grid AS (SELECT life.Scheme_Code, cal.Date FROM life JOIN cal ON cal.Date BETWEEN life.f AND life.l)
+SELECT g.Scheme_Code, g.Date,
+       (SELECT max(x.Date) FROM d x WHERE x.Scheme_Code = g.Scheme_Code AND x.Date <= g.Date) AS source_date,
+       (SELECT arg_max(x.nav, x.Date) FROM d x WHERE x.Scheme_Code = g.Scheme_Code AND x.Date <= g.Date) AS nav,
+       (SELECT max(x.Date) FROM d x WHERE x.Scheme_Code = g.Scheme_Code AND x.Date <= g.Date) <> g.Date AS filled
+FROM grid g"""
+
+QUOTE_GAP_REPORT_SQL = "WITH " + _USABLE_DAILY + r""",
+cal AS (SELECT Date, row_number() OVER (ORDER BY Date) AS i FROM (SELECT DISTINCT Date FROM u)),
+p AS (SELECT Scheme_Code, Date, lag(Date) OVER (PARTITION BY Scheme_Code ORDER BY Date) AS prev FROM d)
+SELECT p.Scheme_Code, s.Date AS gap_start, e.Date AS gap_end, CAST(c1.i - c0.i - 1 AS INTEGER) AS missing_days
+FROM p JOIN cal c1 ON c1.Date = p.Date JOIN cal c0 ON c0.Date = p.prev
+JOIN cal s ON s.i = c0.i + 1 JOIN cal e ON e.i = c1.i - 1
+WHERE c1.i - c0.i > 1"""
+
+CALENDAR_COVERAGE_SQL = "WITH " + _USABLE_DAILY + r"""
+SELECT Date, count(DISTINCT Scheme_Code) AS schemes, count(DISTINCT Mutual_Fund_Family) AS families
+FROM u GROUP BY Date"""
+
+FAMILY_DAILY_SUMMARY_SQL = r"""
+WITH t AS (
+  SELECT *, CASE WHEN regexp_full_match(Net_Asset_Value, '([0-9]+\.?[0-9]*|\.[0-9]+)')
+                  AND TRY_CAST(Net_Asset_Value AS DOUBLE) > 0
+             THEN TRY_CAST(Net_Asset_Value AS DOUBLE) END AS nav
+  FROM nav_landed WHERE Date IS NOT NULL
+)
+SELECT Mutual_Fund_Family, Date, count(*) AS rows,
+       count(DISTINCT CASE WHEN Scheme_Code <> 0 AND nav IS NOT NULL THEN Scheme_Code END) AS schemes,
+       min(CASE WHEN Scheme_Code <> 0 THEN nav END) AS min_nav,
+       max(CASE WHEN Scheme_Code <> 0 THEN nav END) AS max_nav,
+       count(*) FILTER (WHERE Scheme_Code <> 0 AND nav IS NULL) AS bad_nav
+FROM t GROUP BY Mutual_Fund_Family, Date"""
+
+LATEST_NAV_PER_SCHEME_SQL = "WITH " + _USABLE_DAILY + r"""
+SELECT Scheme_Code, max(Date) AS last_date, arg_max(nav, Date) AS nav FROM d GROUP BY Scheme_Code"""
+
+DAILY_NAV_SNAPSHOT_SQL = "WITH " + _USABLE_DAILY + r"""
+SELECT Scheme_Code, nav FROM d WHERE Date = DATE '2023-06-30'"""
+
+MONTH_END_NAV_SQL = "WITH " + _USABLE_DAILY + r"""
+SELECT Scheme_Code, CAST(year(Date) AS INTEGER) AS year, CAST(month(Date) AS INTEGER) AS month,
+       max(Date) AS month_end_date, arg_max(nav, Date) AS nav
+FROM d GROUP BY Scheme_Code, year(Date), month(Date)"""
+
+SCHEME_LIFECYCLE_SQL = "WITH " + _USABLE_DAILY + r""",
+t AS (SELECT max(Date) AS T FROM d)
+SELECT Scheme_Code, min(Date) AS first_date, max(Date) AS last_date, count(*) AS quote_days,
+       max(Date) >= (SELECT T FROM t) - INTERVAL 14 DAY AS active
+FROM d GROUP BY Scheme_Code"""
+
+_PERIODS = "WITH " + _USABLE_DAILY + r""",
+t AS (SELECT max(Date) AS T FROM d),
+b AS (
+  SELECT T,
+         CAST(T - INTERVAL 1 MONTH AS DATE) AS b1,
+         CAST(T - INTERVAL 3 MONTH AS DATE) AS b3,
+         CAST(T - INTERVAL 12 MONTH AS DATE) AS b12
+  FROM t
+),
+on_t AS (SELECT d.Scheme_Code, d.nav FROM d, b WHERE d.Date = b.T),
+base AS (
+  SELECT d.Scheme_Code,
+         arg_max(d.nav, d.Date) FILTER (WHERE d.Date <= b.b1) AS n1,
+         arg_max(d.nav, d.Date) FILTER (WHERE d.Date <= b.b3) AS n3,
+         arg_max(d.nav, d.Date) FILTER (WHERE d.Date <= b.b12) AS n12
+  FROM d, b GROUP BY d.Scheme_Code
+),
+pr AS (
+  SELECT on_t.Scheme_Code, on_t.nav, on_t.nav / base.n1 - 1 AS ret_1m, on_t.nav / base.n3 - 1 AS ret_3m,
+         on_t.nav / base.n12 - 1 AS ret_1y
+  FROM on_t LEFT JOIN base USING (Scheme_Code)
+)"""
+
+SCHEME_PERIOD_RETURNS_SQL = _PERIODS + "\nSELECT Scheme_Code, nav, ret_1m, ret_3m, ret_1y FROM pr"
+
+TOP_SCHEMES_BY_RETURN_SQL = _PERIODS + r""",
+c AS (
+  SELECT u.Scheme_Code, min(u.Scheme_Category) AS Scheme_Category
+  FROM u, b WHERE u.Date = b.T AND u.Scheme_Category IS NOT NULL GROUP BY u.Scheme_Code
+),
+ranked AS (
+  SELECT c.Scheme_Category, pr.Scheme_Code, pr.ret_1y,
+         row_number() OVER (PARTITION BY c.Scheme_Category ORDER BY pr.ret_1y DESC, pr.Scheme_Code) AS rank
+  FROM pr JOIN c USING (Scheme_Code) WHERE pr.ret_1y IS NOT NULL
+)
+SELECT Scheme_Category, CAST(rank AS INTEGER) AS rank, Scheme_Code, ret_1y FROM ranked WHERE rank <= 10"""
+
+CATEGORY_DAILY_MEDIAN_RETURN_SQL = "WITH " + _RETURNS + r"""
+SELECT Scheme_Category, Date, count(*) AS schemes, median(ret) AS median_ret FROM cret GROUP BY Scheme_Category, Date"""
+
+CATEGORY_EQUAL_WEIGHT_INDEX_SQL = "WITH " + _RETURNS + r""",
+m AS (SELECT Scheme_Category, Date, count(*) AS schemes, avg(ret) AS mean_ret FROM cret GROUP BY Scheme_Category, Date)
+SELECT Scheme_Category, Date, schemes, mean_ret,
+       100 * exp(sum(ln(1 + mean_ret)) OVER (PARTITION BY Scheme_Category ORDER BY Date
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS index_value
+FROM m"""

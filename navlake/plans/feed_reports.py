@@ -232,3 +232,19 @@ def nav_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("landed_nav") != F.col("feed_nav"))
         .select("Scheme_Code", "Date", "landed_nav", "feed_nav", (F.col("feed_nav") - F.col("landed_nav")).alias("diff"))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports
+# above that need no JSON parsing.
+FEED_KEY_SKEW_REPORT_SQL = r"""
+SELECT CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text,
+       count(*) AS records,
+       count(*) / (SELECT count(*) FROM nav_feed) AS share,
+       count(DISTINCT "partition") AS partitions
+FROM nav_feed GROUP BY key"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = r"""
+SELECT arg_min("partition", (timestamp, "partition", "offset")) AS first_partition,
+       arg_min("offset", (timestamp, "partition", "offset")) AS first_offset,
+       count(*) AS copies, max(timestamp) AS last_timestamp
+FROM nav_feed WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"""
