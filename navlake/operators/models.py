@@ -75,7 +75,9 @@ def fill_categories(table: DataFrame, holdout_mod: int = 5) -> DataFrame:
     return back.transform(model.transform(to_score)).select("Scheme_Code", "predicted_category")
 
 
-def nav_anomaly_scores(table: DataFrame, quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
+def nav_anomaly_scores(
+    table: DataFrame, quotes: DataFrame, threshold: float = 6.0, min_scale: float = 1e-4
+) -> DataFrame:
     """Score feed quotes against each scheme's stored NAV history.
 
     History: per scheme, the log return between consecutive usable stored
@@ -118,9 +120,10 @@ def nav_anomaly_scores(table: DataFrame, quotes: DataFrame, threshold: float = 6
         F.last("ref_date", ignorenulls=True).over(wa).alias("prev_date"),
     ).where(F.col("kind") == 1)
     x = F.log(F.col("nav") / F.col("prev_nav")) / F.sqrt(F.datediff("Date", "prev_date"))
-    scored = carried.join(stats, "Scheme_Code", "left").withColumn(
-        "z_score", (x - F.col("med")) / (F.lit(1.4826) * F.col("mad"))
-    )
+    # The robust scale is floored so a scheme with very regular moves (a
+    # zero MAD) does not flag every small deviation.
+    scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(min_scale))
+    scored = carried.join(stats, "Scheme_Code", "left").withColumn("z_score", (x - F.col("med")) / scale)
     return scored.select(
         "partition", "offset", "pos", "Scheme_Code", "Date", "nav",
         F.col("prev_date").alias("ref_date"), F.col("prev_nav").alias("ref_nav"), "z_score",
