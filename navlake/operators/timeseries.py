@@ -33,6 +33,16 @@ def daily_nav(table: DataFrame) -> DataFrame:
     return usable_rows(table).groupBy("Scheme_Code", "Date").agg(F.max("nav").alias("nav"))
 
 
+def daily_nav_and_category(table: DataFrame) -> DataFrame:
+    """Daily NAV plus the smallest non-null category of the day's usable rows.
+
+    One scan and one shuffle serve both, instead of joining two aggregations.
+    """
+    return usable_rows(table, "Scheme_Category").groupBy("Scheme_Code", "Date").agg(
+        F.max("nav").alias("nav"), F.min("Scheme_Category").alias("Scheme_Category")
+    )
+
+
 def market_calendar(table: DataFrame) -> DataFrame:
     """Distinct dates with any usable quote."""
     return usable_rows(table).select("Date").distinct()
@@ -52,10 +62,15 @@ def _by_scheme() -> Window:
     return Window.partitionBy("Scheme_Code").orderBy("Date")
 
 
-def daily_returns(table: DataFrame) -> DataFrame:
-    """Each scheme's return from one usable day to its next."""
+def daily_returns(table: DataFrame, with_category: bool = False) -> DataFrame:
+    """Each scheme's return from one usable day to its next.
+
+    With ``with_category`` the rows also carry the scheme's category on the
+    return's date (NULL when its usable rows that day have none).
+    """
     w = _by_scheme()
-    d = daily_nav(table)
+    d = daily_nav_and_category(table) if with_category else daily_nav(table)
+    extra = ["Scheme_Category"] if with_category else []
     return (
         d.select(
             "Scheme_Code",
@@ -63,6 +78,7 @@ def daily_returns(table: DataFrame) -> DataFrame:
             F.lag("Date").over(w).alias("prev_date"),
             "nav",
             F.lag("nav").over(w).alias("prev_nav"),
+            *extra,
         )
         .where(F.col("prev_date").isNotNull())
         .withColumn("ret", F.col("nav") / F.col("prev_nav") - 1)
@@ -81,19 +97,9 @@ def rolling_average(table: DataFrame, window_days: int = 20) -> DataFrame:
     )
 
 
-def scheme_categories_by_day(table: DataFrame) -> DataFrame:
-    """Per (scheme, date), the smallest non-null category among its usable rows."""
-    return (
-        usable_rows(table, "Scheme_Category")
-        .where(F.col("Scheme_Category").isNotNull())
-        .groupBy("Scheme_Code", "Date")
-        .agg(F.min("Scheme_Category").alias("Scheme_Category"))
-    )
-
-
 def categorised_returns(table: DataFrame) -> DataFrame:
-    """Daily returns with the scheme's category on the return's date."""
-    return daily_returns(table).join(scheme_categories_by_day(table), ["Scheme_Code", "Date"])
+    """Daily returns of days on which the scheme has a category, with that category."""
+    return daily_returns(table, with_category=True).where(F.col("Scheme_Category").isNotNull())
 
 
 def asof_calendar(table: DataFrame) -> DataFrame:
@@ -133,11 +139,6 @@ def quote_gaps(table: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_date(table: DataFrame) -> DataFrame:
-    """A one-row frame holding the latest usable date of the table as ``T``."""
-    return usable_rows(table).agg(F.max("Date").alias("T"))
-
-
 def _months_back(t: Column, months: int) -> Column:
     # add_months keeps the day number, clamped to the target month's last day.
     return F.add_months(t, -months)
@@ -146,14 +147,24 @@ def _months_back(t: Column, months: int) -> Column:
 PERIODS = (("ret_1m", 1), ("ret_3m", 3), ("ret_1y", 12))
 
 
-def period_returns(table: DataFrame, report_date: dt.date | None = None) -> DataFrame:
-    """Trailing 1-month, 3-month and 1-year returns of schemes quoted on the report date."""
-    d = daily_nav(table)
+def _report_date(d: DataFrame, report_date: dt.date | None) -> DataFrame:
+    """One-row frame ``T``: the given date, or the latest date of the daily series."""
     if report_date is None:
-        t = F.broadcast(latest_usable_date(table))
-    else:
-        t = F.broadcast(d.sparkSession.range(1).select(F.lit(report_date).cast("date").alias("T")))
-    on_t = d.join(t, d["Date"] == t["T"]).select("Scheme_Code", "T", "nav")
+        return d.agg(F.max("Date").alias("T"))
+    return d.sparkSession.range(1).select(F.lit(report_date).cast("date").alias("T"))
+
+
+def period_returns(
+    table: DataFrame, report_date: dt.date | None = None, daily: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Trailing 1-month, 3-month and 1-year returns of schemes quoted on the report date.
+
+    ``daily`` may pass a daily series already computed from ``table`` (with
+    extra columns to ``keep`` from the report date's row).
+    """
+    d = daily if daily is not None else daily_nav(table)
+    t = F.broadcast(_report_date(d, report_date))
+    on_t = d.join(t, d["Date"] == t["T"]).select("Scheme_Code", "T", "nav", *keep)
     bases = t.select(
         "T", *[_months_back(F.col("T"), m).alias(f"base_{name}") for name, m in PERIODS]
     )
@@ -168,14 +179,5 @@ def period_returns(table: DataFrame, report_date: dt.date | None = None) -> Data
         "Scheme_Code",
         "nav",
         *[(F.col("nav") / F.col(f"base_nav_{name}") - 1).alias(name) for name, _ in PERIODS],
+        *keep,
     )
-
-
-def report_date_categories(table: DataFrame, report_date: dt.date | None = None) -> DataFrame:
-    """Per scheme, the smallest non-null category among its usable rows on the report date."""
-    if report_date is None:
-        t = F.broadcast(latest_usable_date(table))
-    else:
-        t = F.broadcast(table.sparkSession.range(1).select(F.lit(report_date).cast("date").alias("T")))
-    cats = scheme_categories_by_day(table)
-    return cats.join(t, cats["Date"] == t["T"]).select("Scheme_Code", "Scheme_Category")

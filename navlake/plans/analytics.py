@@ -91,7 +91,9 @@ def scheme_lifecycle(spark: SparkSession, data_dir: str, active_days: int = 14)
     life = d.groupBy("Scheme_Code").agg(
         F.min("Date").alias("first_date"), F.max("Date").alias("last_date"), F.count(F.lit(1)).alias("quote_days")
     )
-    latest = F.broadcast(ts.latest_usable_date(t))
+    # The table's latest usable date comes from the same daily series, so
+    # both branches share one scan and one shuffle.
+    latest = F.broadcast(life.agg(F.max("last_date").alias("T")))
     return life.crossJoin(latest).select(
         "Scheme_Code",
         "first_date",
@@ -111,8 +113,10 @@ def top_schemes_by_return(
 ) -> DataFrame:
     """The ten best schemes of each category by trailing one-year return."""
     t = tables.landed(spark, data_dir)
-    r = ts.period_returns(t, report_date).where(F.col("ret_1y").isNotNull())
-    ranked = r.join(ts.report_date_categories(t, report_date), "Scheme_Code")
+    daily = ts.daily_nav_and_category(t)
+    ranked = ts.period_returns(t, report_date, daily=daily, keep=("Scheme_Category",)).where(
+        F.col("ret_1y").isNotNull() & F.col("Scheme_Category").isNotNull()
+    )
     w = Window.partitionBy("Scheme_Category").orderBy(F.col("ret_1y").desc(), F.col("Scheme_Code").asc())
     return (
         ranked.withColumn("rank", F.row_number().over(w))

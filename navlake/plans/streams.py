@@ -63,10 +63,14 @@ def feed_record_read(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 
 def nav_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the whole feed as a stream; the NAV table read back through its name."""
+    """Ingest the whole feed as a stream into a named table; the table read back.
+
+    The rows are read from the table's folder, whose partitions are
+    discovered from the directory names in one parallel listing.
+    """
     s = ingest_settings(spark, data_dir)
     run_available(spark, s)
-    return spark.table(s.table_name)
+    return read_nav_table(spark, s.table_path)
 
 
 def nav_table_register(spark: SparkSession, data_dir: str, split: dt.datetime = dt.datetime(2024, 5, 1)) -> DataFrame:
