@@ -44,18 +44,24 @@ def daily_nav_and_category(table: DataFrame) -> DataFrame:
 
 
 def market_calendar(table: DataFrame) -> DataFrame:
-    """Distinct dates with any usable quote."""
-    return usable_rows(table).select("Date").distinct()
+    """Distinct dates with any usable quote, computed once and checkpointed.
+
+    Queries join the calendar several times; checkpointing it (one row per
+    market day) to the shared checkpoint folder keeps the table from being
+    scanned again for every join.
+    """
+    return usable_rows(table).select("Date").distinct().checkpoint()
 
 
 def indexed_calendar(table: DataFrame) -> DataFrame:
-    """The market calendar with a dense 0-based day index.
+    """The market calendar with a dense 0-based day index (checkpointed).
 
     The calendar has one row per market day, so the global ordering window
     runs over a few thousand rows only.
     """
     w = Window.orderBy("Date")
-    return market_calendar(table).withColumn("day_idx", F.row_number().over(w) - 1)
+    cal = usable_rows(table).select("Date").distinct()
+    return cal.withColumn("day_idx", F.row_number().over(w) - 1).checkpoint()
 
 
 def _by_scheme() -> Window:
@@ -147,11 +153,11 @@ def _months_back(t: Column, months: int) -> Column:
 PERIODS = (("ret_1m", 1), ("ret_3m", 3), ("ret_1y", 12))
 
 
-def _report_date(d: DataFrame, report_date: dt.date | None) -> DataFrame:
-    """One-row frame ``T``: the given date, or the latest date of the daily series."""
-    if report_date is None:
-        return d.agg(F.max("Date").alias("T"))
-    return d.sparkSession.range(1).select(F.lit(report_date).cast("date").alias("T"))
+def report_date_of(d: DataFrame, report_date: dt.date | None) -> dt.date | None:
+    """The given report date, or the latest date of the daily series (one scalar job)."""
+    if report_date is not None:
+        return report_date
+    return d.agg(F.max("Date").alias("T")).first().T
 
 
 def period_returns(
@@ -159,25 +165,32 @@ def period_returns(
 ) -> DataFrame:
     """Trailing 1-month, 3-month and 1-year returns of schemes quoted on the report date.
 
-    ``daily`` may pass a daily series already computed from ``table`` (with
-    extra columns to ``keep`` from the report date's row).
+    Once the report date T is known, one aggregation over the daily series
+    finds each scheme's NAV on T and its latest NAV on or before every base
+    date.  ``daily`` may pass a daily series already computed from ``table``
+    (with extra columns to ``keep`` from T's row).
     """
     d = daily if daily is not None else daily_nav(table)
-    t = F.broadcast(_report_date(d, report_date))
-    on_t = d.join(t, d["Date"] == t["T"]).select("Scheme_Code", "T", "nav", *keep)
-    bases = t.select(
-        "T", *[_months_back(F.col("T"), m).alias(f"base_{name}") for name, m in PERIODS]
-    )
-    hist = d.crossJoin(F.broadcast(bases)).join(on_t.select("Scheme_Code"), "Scheme_Code", "left_semi")
-    aggs = [
-        F.max_by(F.col("nav"), F.when(F.col("Date") <= F.col(f"base_{name}"), F.col("Date"))).alias(f"base_nav_{name}")
-        for name, _ in PERIODS
+    t = report_date_of(d, report_date)
+    if t is None:
+        return d.select("Scheme_Code", "nav", *[F.lit(None).cast("double").alias(n) for n, _ in PERIODS], *keep).limit(0)
+    t_lit = F.lit(t).cast("date")
+    on_t = F.col("Date") == t_lit
+    aggs = [F.max_by("nav", F.when(on_t, F.col("Date"))).alias("nav")]
+    aggs += [F.max_by(k, F.when(on_t, F.col("Date"))).alias(k) for k in keep]
+    aggs += [
+        F.max_by("nav", F.when(F.col("Date") <= _months_back(t_lit, m), F.col("Date"))).alias(f"base_{name}")
+        for name, m in PERIODS
     ]
-    base_navs = hist.groupBy("Scheme_Code").agg(*aggs)
-    out = on_t.join(base_navs, "Scheme_Code", "left")
-    return out.select(
+    per_scheme = (
+        d.where(F.col("Date") <= t_lit)
+        .groupBy("Scheme_Code")
+        .agg(F.max(on_t).alias("quoted_on_t"), *aggs)
+        .where("quoted_on_t")
+    )
+    return per_scheme.select(
         "Scheme_Code",
         "nav",
-        *[(F.col("nav") / F.col(f"base_nav_{name}") - 1).alias(name) for name, _ in PERIODS],
+        *[(F.col("nav") / F.col(f"base_{name}") - 1).alias(name) for name, _ in PERIODS],
         *keep,
     )

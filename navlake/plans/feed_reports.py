@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake import tables
@@ -200,12 +200,13 @@ def feed_key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = rec.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
     )
-    total = rec.agg(F.count(F.lit(1)).alias("total"))
-    # The total is a single row, so the cross join is a one-row broadcast.
-    return per_key.crossJoin(F.broadcast(total)).select(
+    # One row per producer key (a family or null), so the total over all keys
+    # is a window over a small frame, not a second scan of the feed.
+    total = F.sum("records").over(Window.partitionBy())
+    return per_key.select(
         decode_utf8("key").alias("key_text"),
         "records",
-        (F.col("records") / F.col("total")).alias("share"),
+        (F.col("records") / total).alias("share"),
         "partitions",
     )
 
