@@ -194,6 +194,30 @@ def late_quote_report(
     return late_quotes(classify_records(tables.feed(spark, data_dir)), cutover, lag_days)
 
 
+def feed_arrival_lag_by_family(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per family and arrival day (UTC): accepted quotes with a parsed date, and their lag.
+
+    ``lag_days`` is the arrival date minus the quote date.  The median uses a
+    fixed-memory sketch because the history load puts most quotes of a family
+    into one arrival day; ``max_lag_days`` and ``late_quotes`` (lag above two
+    days) are exact.
+    """
+    q = accepted_quotes(classify_records(tables.feed(spark, data_dir)), id_columns=("timestamp",))
+    d = parse_quote_date("Date")
+    lag = F.datediff(utc_date("timestamp"), d)
+    rows = q.select(
+        F.when(F.col("Mutual_Fund_Family") != "", F.col("Mutual_Fund_Family")).alias("Mutual_Fund_Family"),
+        utc_date("timestamp").alias("arrival_date"),
+        lag.alias("lag_days"),
+    ).where(F.col("lag_days").isNotNull())
+    return rows.groupBy("Mutual_Fund_Family", "arrival_date").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.count_if(F.col("lag_days") > 2).alias("late_quotes"),
+    )
+
+
 def feed_key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How records spread over producer keys and topic partitions."""
     rec = tables.feed(spark, data_dir)
