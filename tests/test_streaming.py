@@ -150,3 +150,21 @@ def test_late_alerts_stream_equals_report(spark, odd_dir):
     got = Counter(tuple(r) for r in spark.read.schema(alerts.schema).parquet(f"{work}/out").collect())
     want = Counter(tuple(r) for r in late_quotes(classify_records(tables.feed(spark, odd_dir))).collect())
     assert got == want
+
+
+def test_stream_error_reason_counts_equal_batch(spark, odd_dir):
+    from navlake.operators.dead_letter import unwrap_envelopes
+    from navlake.plans.error_reports import reason_counts
+
+    stream = unwrap_envelopes(read_record_stream(spark, odd_dir, file_glob="nav_rejects.parquet"))
+    got = _run(spark, reason_counts(stream), ["parseable", "source", "reason"])
+    want = reason_counts(unwrap_envelopes(tables.rejects(spark, odd_dir)))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_feed_record_read_delivers_every_record_once(spark, odd_dir):
+    from navlake.plans.streams import feed_record_read
+
+    got = Counter(tuple(r) for r in feed_record_read(spark, odd_dir).collect())
+    want = Counter(tuple(r) for r in tables.feed(spark, odd_dir).collect())
+    assert got == want
