@@ -46,3 +46,19 @@ def test_flat_lookup_pushes_filters_and_prunes_columns(spark, small_dir):
     assert "Mutual_Fund_Family" in pushed and "Date" in pushed
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "ISIN" not in schema and "Sale_Price" not in schema
+
+
+def test_replay_check_reads_only_touched_partitions(spark, small_dir):
+    from navlake.operators.shape import to_table_rows
+    from navlake.schemas import PARTITION_COLUMNS
+    from navlake.streaming.ingest import IngestSettings, stored_identities, write_batch
+
+    work = tempfile.mkdtemp(prefix="navlake-replay-plan-")
+    s = IngestSettings(table_path=f"{work}/t", checkpoint=f"{work}/c", error_path=f"{work}/e", replay_safe=True)
+    recs = tables.feed(spark, small_dir)
+    write_batch(recs, 0, s)
+    batch = to_table_rows(accepted_quotes(classify_records(recs.orderBy("offset").limit(20))))
+    existing = stored_identities(spark, s, batch.select(*PARTITION_COLUMNS).distinct())
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", _plan(existing)).group(1)
+    assert "Mutual_Fund_Family" in filters and "make_date" in filters
+    assert existing.count() > 0
