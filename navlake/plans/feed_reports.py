@@ -21,7 +21,7 @@ from navlake.functions.prices import usable_nav
 from navlake.operators.dead_letter import error_records
 from navlake.operators.validate import accepted_quotes, classify_records, quote_objects, rejected_records
 from navlake.operators.timeseries import daily_nav
-from navlake.schemas import DEFAULT_SOURCE_TAG, ERROR_TOPIC, METADATA_KEYS, QUOTE_KEYS, ROOT_KEYS, BODY_KEYS
+from navlake.schemas import DEFAULT_SOURCE_TAG, METADATA_KEYS, QUOTE_KEYS, ROOT_KEYS, BODY_KEYS
 
 # Arrival instant from which the feed carries daily quotes rather than history.
 DAILY_CUTOVER = dt.datetime(2024, 4, 1, 1, 0, 0)

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from navlake.functions.dates import parse_quote_date, utc_date
 from navlake.functions.envelope import build_envelope, envelope_fields, envelope_stages, format_clock

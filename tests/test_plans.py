@@ -3,7 +3,6 @@
 import re
 import tempfile
 
-from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.operators.validate import accepted_quotes, classify_records, rejected_records

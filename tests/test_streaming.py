@@ -7,10 +7,8 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from navlake import tables
-from navlake.operators.dead_letter import error_records
 from navlake.operators.shape import to_table_rows
 from navlake.operators.validate import accepted_quotes, classify_records, rejected_records
 from navlake.plans.feed_reports import late_quotes
