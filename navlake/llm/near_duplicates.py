@@ -46,6 +46,31 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     ranks last: a group of such rows only has a null component_id.  Other
     columns are ignored.
     """
+    return _grouped(documents, words, percent).select(
+        plain_id("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), plain_id("smallest").alias("component_id")
+    )
+
+
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates: of each group the row with the smallest doc_id stays.
+
+    A row that repeats both doc_id and text of the one that stays goes too.  Blank
+    texts are no duplicates and stay.  All columns are kept.
+    """
+    groups = _grouped(documents, words, percent).where("n > 0").checkpoint()
+    keys = ["id", "print"]
+    later = groups.where("id != smallest").select(*keys).distinct().checkpoint()
+    twice = groups.where("id = smallest").groupBy(*keys).count().where("count > 1").select(*keys).checkpoint()
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc")
+    rows = join_facts(documents.select(ordered_id().alias("id"), F.xxhash64("text").alias("print"), whole), later, keys, "left_anti")
+    if not twice.isEmpty():
+        once = join_facts(rows, twice, keys, "left_semi").dropDuplicates(keys)
+        rows = join_facts(rows, twice, keys, "left_anti").unionByName(once)
+    return rows.select("doc.*")
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, print, n, smallest) of every row: its keys, the size of its set and the smallest id of its group."""
     texts = documents.select(ordered_id().alias("id"), F.xxhash64("text").alias("print"), "text")
     schema = "id long, print long, n int, set_id long, buckets array<long>"
     sets = texts.mapInArrow(lambda batches: _describe(batches, words, percent), schema).checkpoint()
@@ -61,12 +86,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         .select("set_id", "smallest")
         .checkpoint()
     )
-    joined = sets.select("id", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(labels, "set_id", "left")
-    return joined.select(
-        plain_id("id").alias("doc_id"),
-        F.col("n").cast("long").alias("n_shingles"),
-        F.nullif(F.coalesce("smallest", "id"), F.lit((1 << 63) - 1)).alias("component_id"),
-    )
+    own = F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")
+    joined = sets.select("id", "print", "n", own).join(labels, "set_id", "left")
+    return joined.select("id", "print", "n", F.coalesce("smallest", "id").alias("smallest"))
 
 
 def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from navlake.llm.near_duplicates import near_duplicate_groups
+from navlake.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 SCHEMA = "doc_id long, text string, set_id string, id string"
 
@@ -67,3 +67,12 @@ def test_odd_rows(spark):
     got = near_duplicate_groups(spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA), 3, 90).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 7), (7, 7), (7, 7), (8, 8), (9, 8)]
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (9, "A b c d e f"), (None, "a b c d e f"), (None, "z z z z z"), (None, "z z z z z")]
+    rows += [(3, None), (4, ""), (5, "other text of seven words stays here")]
+    kept = one_of_each_group(spark.createDataFrame([(i, t, "s", "i") for i, t in rows], SCHEMA))
+    assert kept.columns == ["doc_id", "text", "set_id", "id"]
+    expected = [(None, "z z z z z"), (3, None), (4, ""), (5, rows[-1][1]), (7, "a b c d e f")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
