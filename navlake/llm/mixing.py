@@ -9,28 +9,15 @@ and the fraction that is left is filled with documents in a seeded random order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.llm.words import word_blocks
+from navlake.llm.words import word_count
 
 #: Parts of the random order in which a source's documents are summed before any are sorted.
 _PARTS = 4096
 
 
-def word_count() -> Callable:
-    """A column function for the number of words of a text; null has none."""
-
-    @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.int64()), *(pa.array(b.counts, pa.int64()) for b in word_blocks(texts))])
-
-    return count
-
-
 def fill_targets(sizes: list[float], weights: list[float], total: float, most_passes: float) -> list[float]:
     """Share ``total`` by weight, each source taking at most ``most_passes`` times its size."""
     targets: dict[int, float] = {}

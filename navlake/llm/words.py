@@ -10,12 +10,13 @@ task; a longer text forms a block of its own and is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -112,10 +113,10 @@ def split_block(data: np.ndarray, bounds: np.ndarray, rows: slice) -> Words:
     return Words(data, bounds, start, end, np.searchsorted(start, bounds), rows)
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[Words]:
     """The words of every text of an Arrow string column, in blocks; a null text has none.
 
-    ``lower`` lower-cases the letters A to Z and no others.
+    ``lower`` lower-cases the letters A to Z and no others; ``size`` is the length of a block in bytes.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -125,7 +126,17 @@ def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     data = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
     low = 0
     while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         part = data[offsets[low] : offsets[high]]
         yield split_block(LOWER[part] if lower else part, offsets[low : high + 1] - offsets[low], slice(low, high))
         low = high
+
+
+def word_count() -> Callable:
+    """A column function for the number of words of a text; null has none."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.int64()), *(pa.array(b.counts, pa.int64()) for b in word_blocks(texts))])
+
+    return count
