@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.llm.decontamination import benchmark_leaks
+from navlake.llm.hidden_markov import text_likelihood
+from navlake.llm.language_id import document_languages, learn_languages
 from navlake.llm.mixing import mix_plan
 from navlake.llm.near_duplicates import near_duplicate_groups
 from navlake.llm.quality_rules import judged_documents
+from navlake.llm.sampling import fold
 from navlake.llm.substring_dedup import passage_report
+from navlake.llm.toxicity import learn_toxicity, toxicity_scores
 from navlake.llm.url_filters import judged_pages
 from navlake.llm.web_archive import read_captures, write_archive
 from navlake.tables import table_path
@@ -76,3 +80,27 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of fifty words that an earlier one holds."""
     return passage_report(_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of them by crc32 of the doc_id is held out from learning."""
+    documents = _table(spark, data_dir, "documents")
+    model = learn_toxicity(documents.where(fold(3) != 1), _table(spark, data_dir, "labels"))
+    predicted = F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    return toxicity_scores(documents, model).select("doc_id", (fold(3) == 1).alias("held_out"), "score", predicted)
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them by crc32 of the doc_id is held out from learning."""
+    documents = _table(spark, data_dir, "documents")
+    judged = document_languages(documents, learn_languages(documents.where(fold(4) != 2)))
+    return judged.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds every document; a fifth of them by crc32 of the doc_id is held out."""
+    documents = _table(spark, data_dir, "documents")
+    scores = text_likelihood(documents, documents.where(fold(5) != 1))
+    return scores.select(
+        "doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
