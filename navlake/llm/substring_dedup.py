@@ -3,9 +3,10 @@
 A difference cover picks a few positions out of every period such that any two
 places in any two documents have a common offset at which both stand on picked
 positions.  So two documents that share a long enough passage share an anchor:
-a shorter run of words that starts on a picked position in both.  Only anchors
-are compared across the whole corpus.  Around shared anchors the match is then
-extended to whole windows, and each window's first document is found.
+a shorter run of words that starts on a picked position in both.  Copies of whole
+texts are set aside first.  Of the rest, only anchors are compared across the whole
+corpus.  Around shared anchors the match is then extended to whole windows, and each
+window's first document is found.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.llm.joining import join_facts, ordered_id, plain_id
-from navlake.llm.words import Words, prefix_sums, span_hash, word_blocks
+from navlake.llm.words import Words, prefix_sums, span_hash, word_blocks, word_count
 
 #: Period: positions whose differences give every remainder of the period.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
@@ -43,7 +44,8 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     64-bit hashes.
     """
     period = cover_period(window)
-    texts = _keyed(documents).select("id", "print", "text")
+    copies = _whole_copies(documents, window)
+    texts = join_facts(_keyed(documents).select("id", "print", "text"), copies, ["id", "print"], "left_anti")
     anchors = texts.mapInArrow(_per_block(_anchors, window, period), "id long, print long, anchor long, place int")
     shared = (
         anchors.groupBy("anchor")
@@ -71,7 +73,16 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     )
     repeats = near.where("follows").mapInArrow(extend, schema).join(firsts, "window").where("first < id")
     starts = repeats.groupBy("id", "print").agg(F.collect_list("start").alias("starts"))
-    return starts.mapInArrow(lambda b: _merge(b, window), "id long, print long, ranges array<int>").checkpoint()
+    return starts.mapInArrow(lambda b: _merge(b, window), "id long, print long, ranges array<int>").union(copies).checkpoint()
+
+
+def _whole_copies(documents: DataFrame, window: int) -> DataFrame:
+    """(id, print, ranges) of texts that stand as a whole in an earlier document; they repeat from end to end."""
+    sizes = _keyed(documents).select("id", "print", word_count()("text").cast("int").alias("n")).where(F.col("n") >= window)
+    sizes = sizes.checkpoint()
+    firsts = sizes.groupBy("print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = sizes.join(firsts.select("print", "first").checkpoint(), "print").where("first < id")
+    return later.select("id", "print", F.array(F.lit(0), "n").alias("ranges")).distinct().checkpoint()
 
 
 def passage_report(documents: DataFrame, window: int = 50) -> DataFrame:
