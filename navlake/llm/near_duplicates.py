@@ -5,13 +5,14 @@ The join is exact and makes no list of all pairs:
 1. Every document becomes a set of shingle hashes.  Equal sets count once.
 2. Sets fall into bands by size.  Two sets that are similar enough differ in at
    most d shingles, with d known from the band; so of d + 1 buckets into which
-   the shingles are dealt, one holds the same shingles in both.  Sets with an
-   equal bucket meet in a tile.
-3. A tile compares its sets by hashed bitmaps first: the bits in which two
-   bitmaps differ are at most the shingles in which the sets differ, which
-   bounds the overlap from above.  Pairs that pass are compared exactly.
-   Large groups are cut into blocks and every two blocks make a tile, so no
-   task needs more than two blocks of one group.
+   the shingles are dealt, one holds the same shingles in both.  Sets that equal
+   buckets connect form a cluster.  Buckets with only one or two shingles may be
+   equal by chance and connect nothing; sets that share one form a cluster apart.
+3. The sets of a cluster meet in a tile.  It compares its sets by hashed bitmaps
+   first: the bits in which two bitmaps differ are at most the shingles in which the
+   sets differ, which bounds the overlap from above.  Pairs that pass are compared exactly.
+   Large clusters are cut into blocks and every two blocks make a tile, so no
+   task needs more than two blocks.
 """
 
 from __future__ import annotations
@@ -93,17 +94,24 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between different sets, enough to connect all sets that belong together."""
-    buckets = unique.select("set_id", "n", F.explode("buckets").alias("bucket"))
+    buckets = unique.select("set_id", F.explode("buckets").alias("bucket"))
     meeting = (
         buckets.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("who"), F.sum("n").alias("total"))
+        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("who"), F.min("set_id").alias("least"))
         .where("members > 1")
-        .groupBy("members", "who")  # buckets in which the same sets meet need one comparison
-        .agg(F.min("bucket").alias("bucket"), F.max("total").alias("total"))
-        .select("bucket", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .groupBy("members", "who", F.col("bucket").bitwiseAND(1).alias("full"))  # the same sets need to meet but once
+        .agg(F.min("bucket").alias("bucket"), F.min("least").alias("least"))
+        .select("bucket", "least", "full")
         .checkpoint()
     )
-    members = buckets.join(meeting, "bucket").select("set_id", "bucket", "blocks").checkpoint()
+    met = buckets.join(meeting, "bucket").checkpoint()
+    clusters = connected_components(met.where("full = 1"), "set_id", "least").select(
+        F.col("node").alias("set_id"), F.col("component").alias("cluster")
+    )
+    apart = met.where("full = 0").select("set_id", F.xxhash64("bucket", "full").alias("cluster"))
+    members = clusters.union(apart).join(unique.select("set_id", "n"), "set_id").checkpoint()
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    members = members.join(members.groupBy("cluster").agg(blocks), "cluster").checkpoint()
     wanted = unique.select("id", "print", "set_id").join(members.select("set_id").distinct(), "set_id", "left_semi")
     found = join_facts(texts, wanted.select("id", "print").distinct().checkpoint(), ["id", "print"], "left_semi")
     shingles = found.select("text").mapInArrow(lambda b: _shingle_rows(b, words), "set_id long, shingles array<long>")
@@ -111,7 +119,7 @@ def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> Dat
     tiles = (
         members.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", "block", F.struct("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("t"))
+        .select("set_id", "block", F.struct("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("t"))
         .select("set_id", "block", F.xxhash64("t").alias("tile"))
     )
     dealt = tiles.join(shingles.dropDuplicates(["set_id"]), "set_id").repartition("tile").sortWithinPartitions("tile")
@@ -151,7 +159,10 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 
 
 def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each set, a key for every bucket of its shingles, and where each set's keys begin."""
+    """For each set, a key for every bucket of its shingles, and where each set's keys begin.
+
+    Keys of buckets with three shingles or more are odd.
+    """
     size = np.diff(first)
     bands = size_bands(percent, int(size.max(initial=1)))
     own = np.searchsorted(bands, size, "right") - 1
@@ -169,7 +180,8 @@ def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
         np.add.at(sums, at[owner] + bucket, mix(chosen ^ np.uint64(0x2545F4914F6CDD1D)))
         of = np.repeat(np.arange(len(size)), count)
         place = (np.arange(at[-1]) - at[of]).astype(np.uint64) * np.uint64(4096) + band[of].astype(np.uint64)
-        keys.append(mix(sums ^ mix(place + np.uint64(1))))
+        filled = np.bincount(at[owner] + bucket, minlength=at[-1]) > 2
+        keys.append(mix(sums ^ mix(place + np.uint64(1))) & ~np.uint64(1) | filled.astype(np.uint64))
         owners.append(of)
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
