@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two upper-case letters, nine upper-case letters or digits, one digit.
-ISIN_SHAPE = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$"
+ISIN_SHAPE = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 
 def isin_well_formed(col: str) -> Column:

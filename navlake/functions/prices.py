@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Digits with at most one decimal point and at least one digit; no sign,
 # spaces or exponent.
-PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # The same with an optional leading minus sign.
-SIGNED_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+SIGNED_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _c(col: str | Column) -> Column:

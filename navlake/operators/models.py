@@ -25,18 +25,11 @@ def scheme_labels(table: DataFrame) -> DataFrame:
     )
 
 
-def fund_title(name):
-    """The fund's title: the name before its first " - " (plan and option
-    suffixes follow it), without any parenthetical remark."""
-    title = F.regexp_replace(name, r"\s+-\s.*$", "")
-    return F.regexp_replace(title, r"\(.*$", "")
-
-
 def scheme_documents(table: DataFrame) -> DataFrame:
-    """Per code (not 0), one text made of its distinct fund titles and scheme types."""
+    """Per code (not 0), one text made of its distinct names and scheme types."""
     t = table.where(F.col("Scheme_Code") != 0)
     pairs = t.select(
-        "Scheme_Code", F.concat_ws(" ", fund_title(F.col("Scheme_Name")), "Scheme_Type").alias("txt")
+        "Scheme_Code", F.concat_ws(" ", "Scheme_Name", "Scheme_Type").alias("txt")
     ).distinct()
     return pairs.groupBy("Scheme_Code").agg(F.concat_ws(" ", F.array_sort(F.collect_list("txt"))).alias("text"))
 
@@ -85,7 +78,8 @@ def nav_anomaly_scores(
     median absolute deviation describe the scheme's typical move.  A quote's
     move is measured from the scheme's latest stored day before the quote's
     date.  ``z_score`` is the robust z-score of that move; quotes with an
-    unusable NAV, or |z| above ``threshold``, are flagged.
+    unusable NAV, or |z| above ``threshold``, are flagged.  So are quotes without
+    a scheme code or a readable date, which no history can score.
     """
     d = daily_nav(table)
     w = Window.partitionBy("Scheme_Code").orderBy("Date")
@@ -105,7 +99,9 @@ def nav_anomaly_scores(
         "partition", "offset", "pos", "Scheme_Code",
         parse_quote_date("Date").alias("Date"),
         usable_nav("Net_Asset_Value").alias("nav"),
-    ).where((F.col("Scheme_Code") != 0) & F.col("Date").isNotNull())
+    )
+    placed = F.coalesce((F.col("Scheme_Code") != 0) & F.col("Date").isNotNull(), F.lit(False))
+    unplaced, q = q.where(~placed), q.where(placed)
     # As-of join by union and window: stored days sort before feed quotes of
     # a later date and after those of the same date, so the carried value is
     # the latest stored day strictly before the quote.
@@ -124,8 +120,9 @@ def nav_anomaly_scores(
     # zero MAD) does not flag every small deviation.
     scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(min_scale))
     scored = carried.join(stats, "Scheme_Code", "left").withColumn("z_score", (x - F.col("med")) / scale)
-    return scored.select(
+    judged = scored.select(
         "partition", "offset", "pos", "Scheme_Code", "Date", "nav",
         F.col("prev_date").alias("ref_date"), F.col("prev_nav").alias("ref_nav"), "z_score",
         (F.col("nav").isNull() | (F.abs(F.coalesce("z_score", F.lit(0.0))) > threshold)).alias("is_anomaly"),
     )
+    return judged.unionByName(unplaced.withColumn("is_anomaly", F.lit(True)), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake import tables
@@ -223,10 +223,8 @@ def feed_key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = tables.feed(spark, data_dir)
     per_key = rec.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
-    )
-    # One row per producer key (a family or null), so the total over all keys
-    # is a window over a small frame, not a second scan of the feed.
-    total = F.sum("records").over(Window.partitionBy())
+    ).checkpoint()
+    total = F.lit(per_key.agg(F.sum("records")).first()[0])
     return per_key.select(
         decode_utf8("key").alias("key_text"),
         "records",
