@@ -7,7 +7,8 @@ The join is exact and makes no list of all pairs:
    most d shingles, with d known from the band; so of d + 1 buckets into which
    the shingles are dealt, one holds the same shingles in both.  Sets that equal
    buckets connect form a cluster.  Buckets with only one or two shingles may be
-   equal by chance and connect nothing; sets that share one form a cluster apart.
+   equal by chance and connect nothing; sets that share one without being in one
+   cluster already form a cluster apart.
 3. The sets of a cluster meet in a tile.  It compares its sets by hashed bitmaps
    first: the bits in which two bitmaps differ are at most the shingles in which the
    sets differ, which bounds the overlap from above.  Pairs that pass are compared exactly.
@@ -108,7 +109,10 @@ def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> Dat
     clusters = connected_components(met.where("full = 1"), "set_id", "least").select(
         F.col("node").alias("set_id"), F.col("component").alias("cluster")
     )
-    apart = met.where("full = 0").select("set_id", F.xxhash64("bucket", "full").alias("cluster"))
+    clusters = clusters.checkpoint()
+    scant = met.where("full = 0").join(clusters, "set_id", "left").withColumn("in", F.coalesce("cluster", "set_id"))
+    new = scant.groupBy("bucket").agg(F.min("in").alias("low"), F.max("in").alias("high")).where("low != high")
+    apart = scant.join(new, "bucket", "left_semi").select("set_id", F.xxhash64("bucket", "full").alias("cluster"))
     members = clusters.union(apart).join(unique.select("set_id", "n"), "set_id").checkpoint()
     blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
     members = members.join(members.groupBy("cluster").agg(blocks), "cluster").checkpoint()
