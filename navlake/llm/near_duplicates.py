@@ -4,21 +4,22 @@ The join is exact and makes no list of all pairs:
 
 1. Every document becomes a set of shingle hashes.  Equal sets count once.
 2. Sets fall into bands by size.  Two sets that are similar enough differ in at
-   most d shingles, with d known from the band; so of d + 1 buckets into which
-   the shingles are dealt, one holds the same shingles in both.  Sets that equal
-   buckets connect form a cluster.  Buckets with only one or two shingles may be
+   most d shingles, with d known from the band.  The shingles are dealt into more
+   than d buckets, so that one holds the same shingles in both, and not none if
+   either set fills more than d.  Sets that equal buckets connect form a cluster.  Buckets with only one or two shingles may be
    equal by chance and connect nothing; sets that share one without being in one
    cluster already form a cluster apart.
-3. The sets of a cluster meet in a tile.  It compares its sets by hashed bitmaps
-   first: the bits in which two bitmaps differ are at most the shingles in which the
-   sets differ, which bounds the overlap from above.  Pairs that pass are compared exactly.
+3. The sets of a cluster meet in a tile, first as hashed bitmaps only: the bits in
+   which two bitmaps differ are at most the shingles in which the sets differ, which
+   bounds the overlap from above.  Sets that this bound leaves without a partner go.
+   Only the others send their shingles, which are compared exactly.
    Large clusters are cut into blocks and every two blocks make a tile, so no
    task needs more than two blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +75,12 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, print, n, smallest) of every row: its keys, the size of its set and the smallest id of its group."""
     texts = documents.select(ordered_id().alias("id"), F.xxhash64("text").alias("print"), "text")
-    schema = "id long, print long, n int, set_id long, buckets array<long>"
-    sets = texts.mapInArrow(lambda batches: _describe(batches, words, percent), schema).checkpoint()
-    first = F.min(F.struct("id", "print", "n", "buckets"))
-    unique = sets.where("n > 0").groupBy("set_id").agg(first.alias("one")).select("set_id", "one.*").checkpoint()
+    schema = "id long, print long, n int, set_id long, bits array<long>"
+    sets = texts.mapInArrow(lambda batches: _describe(batches, words), schema).checkpoint()
+    equal = F.first("n").alias("n"), F.first("bits").alias("bits")  # the same for all rows of a set
+    rows = sets.where("n > 0").groupBy("set_id", "id", "print").agg(F.count("*").alias("copies"), *equal)
+    unique = rows.groupBy("set_id").agg(F.min(F.struct("id", "print", "copies")).alias("one"), *equal)
+    unique = unique.select("set_id", "one.*", "n", "bits").checkpoint()
     links = _links(texts, unique, words, percent).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     labelled = unique.select("set_id", "id").join(groups, "set_id", "left")
@@ -93,19 +96,59 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return joined.select("id", "print", "n", F.coalesce("smallest", "id").alias("smallest"))
 
 
+def _texts_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """One text for each row of ``sets``, a checkpointed table."""
+    keys = ["id", "print"]
+    found = join_facts(texts, sets.where("copies = 1").select(*keys), keys, "left_semi")
+    repeated = sets.where("copies > 1").select(*keys)
+    if not repeated.isEmpty():
+        found = found.union(join_facts(texts, repeated, keys, "left_semi").dropDuplicates(keys))
+    return found.select("text")
+
+
 def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between different sets, enough to connect all sets that belong together."""
-    buckets = unique.select("set_id", F.explode("buckets").alias("bucket"))
+    clusters = _clusters(texts, unique, words, percent)
+    members = clusters.join(unique.select("set_id", "n"), "set_id").checkpoint()
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    tiles = (
+        members.join(members.groupBy("cluster").agg(blocks), "cluster")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("t", F.struct("cluster", F.least("block", "other"), F.greatest("block", "other")))
+        .select(F.xxhash64("t").alias("tile"), "block", "set_id", "n")
+        .join(unique.select("set_id", "bits"), "set_id")
+    )
+    near = _by_tile(tiles, lambda rows: _possible(rows, percent), "tile long, block int, set_id long").checkpoint()
+    wanted = unique.join(near.select("set_id").distinct(), "set_id", "left_semi").select("id", "print", "copies").checkpoint()
+    shingles = _texts_of(texts, wanted).mapInArrow(lambda b: _shingle_rows(b, words), "set_id long, shingles array<long>")
+    dealt = join_facts(shingles, near, ["set_id"], "inner").select("tile", "block", "set_id", "shingles")
+    return _by_tile(dealt, lambda rows: _tile_links(rows, percent), "a long, b long")
+
+
+def _clusters(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:
+    """(set_id, cluster): any two sets that are similar enough share a cluster."""
+    buckets = _texts_of(texts, unique).mapInArrow(
+        lambda batches: _bucket_rows(batches, words, percent), "bucket long, set_id long"
+    )
     meeting = (
         buckets.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("who"), F.min("set_id").alias("least"))
+        .agg(
+            F.count("*").alias("members"),
+            F.bit_xor("set_id").alias("who"),
+            F.min("set_id").alias("least"),
+            F.max("set_id").alias("greatest"),
+        )
         .where("members > 1")
-        .groupBy("members", "who", F.col("bucket").bitwiseAND(1).alias("full"))  # the same sets need to meet but once
-        .agg(F.min("bucket").alias("bucket"), F.min("least").alias("least"))
-        .select("bucket", "least", "full")
+        .groupBy("members", "who", "least", "greatest", F.col("bucket").bitwiseAND(1).alias("full"))
+        .agg(F.min("bucket").alias("bucket"))  # the same sets need to meet but once
         .checkpoint()
     )
-    met = buckets.join(meeting, "bucket").checkpoint()
+    columns = ["bucket", "full", "least", "set_id"]
+    pairs = meeting.where("members = 2").withColumn("set_id", F.explode(F.array("least", "greatest")))
+    larger = join_facts(buckets, meeting.where("members > 2").select(*columns[:3]), ["bucket"], "inner")
+    met = pairs.select(*columns).union(larger.select(*columns)).checkpoint()
     clusters = connected_components(met.where("full = 1"), "set_id", "least").select(
         F.col("node").alias("set_id"), F.col("component").alias("cluster")
     )
@@ -113,23 +156,13 @@ def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> Dat
     scant = met.where("full = 0").join(clusters, "set_id", "left").withColumn("in", F.coalesce("cluster", "set_id"))
     new = scant.groupBy("bucket").agg(F.min("in").alias("low"), F.max("in").alias("high")).where("low != high")
     apart = scant.join(new, "bucket", "left_semi").select("set_id", F.xxhash64("bucket", "full").alias("cluster"))
-    members = clusters.union(apart).join(unique.select("set_id", "n"), "set_id").checkpoint()
-    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    members = members.join(members.groupBy("cluster").agg(blocks), "cluster").checkpoint()
-    wanted = unique.select("id", "print", "set_id").join(members.select("set_id").distinct(), "set_id", "left_semi")
-    found = join_facts(texts, wanted.select("id", "print").distinct().checkpoint(), ["id", "print"], "left_semi")
-    shingles = found.select("text").mapInArrow(lambda b: _shingle_rows(b, words), "set_id long, shingles array<long>")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    tiles = (
-        members.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", "block", F.struct("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("t"))
-        .select("set_id", "block", F.xxhash64("t").alias("tile"))
-    )
-    dealt = tiles.join(shingles.dropDuplicates(["set_id"]), "set_id").repartition("tile").sortWithinPartitions("tile")
-    return dealt.select("tile", "block", "set_id", "shingles").mapInArrow(
-        lambda batches: _compare_tiles(batches, percent), "a long, b long"
-    )
+    return clusters.union(apart)
+
+
+def _by_tile(rows: DataFrame, find: Callable, schema: str) -> DataFrame:
+    """Apply ``find`` to the rows of each tile."""
+    dealt = rows.repartition("tile").sortWithinPartitions("tile")
+    return dealt.mapInArrow(lambda batches: _each_tile(batches, find), schema)
 
 
 def _sets(block: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +198,7 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set, a key for every bucket of its shingles, and where each set's keys begin.
 
+    Empty buckets have a key only in sets that fill too few to be sure of sharing a filled one.
     Keys of buckets with three shingles or more are odd.
     """
     size = np.diff(first)
@@ -175,7 +209,7 @@ def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
         band = np.clip(own + up, 0, len(bands) - 2)
         most = (2 * (bands[band + 1] - 1) * (100 - percent)) // (100 + percent)
         takes = (size > 0) & (most > 0) & ((up == 0) | (100 * size >= percent * bands[band]))
-        count = np.where(takes, most + 1, 0)
+        count = np.where(takes, most + 2 + most // 7, 0)
         at = np.concatenate([[0], np.cumsum(count)])
         owner = np.repeat(np.arange(len(size)), np.where(takes, size, 0))
         chosen = value[np.repeat(takes, size)]
@@ -184,9 +218,12 @@ def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
         np.add.at(sums, at[owner] + bucket, mix(chosen ^ np.uint64(0x2545F4914F6CDD1D)))
         of = np.repeat(np.arange(len(size)), count)
         place = (np.arange(at[-1]) - at[of]).astype(np.uint64) * np.uint64(4096) + band[of].astype(np.uint64)
-        filled = np.bincount(at[owner] + bucket, minlength=at[-1]) > 2
-        keys.append(mix(sums ^ mix(place + np.uint64(1))) & ~np.uint64(1) | filled.astype(np.uint64))
-        owners.append(of)
+        held = np.bincount(at[owner] + bucket, minlength=at[-1])
+        key = mix(sums ^ mix(place + np.uint64(1))) & ~np.uint64(1) | (held > 2).astype(np.uint64)
+        few = np.bincount(of[held > 0], minlength=len(size)) <= most
+        needed = (held > 0) | few[of]
+        keys.append(key[needed])
+        owners.append(of[needed])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(size) + 1))
@@ -196,7 +233,22 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _bitmaps(value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap for each set, and where each begins: a bit tells if an odd number of shingles hash to it.
+
+    A set of n shingles has at least n bits, a power of two; folding a bitmap gives that of half the width.
+    """
+    size = np.diff(first)
+    width = 1 << np.ceil(np.log2(np.maximum(size / 64, 1))).astype(np.int64)
+    at = np.concatenate([[0], np.cumsum(width)])
+    owner = np.repeat(np.arange(len(size)), size)
+    word = (value & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+    maps = np.zeros(at[-1], np.uint64)
+    np.bitwise_xor.at(maps, at[owner] + word, np.uint64(1) << (value >> np.uint64(58)))
+    return maps, at
+
+
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in word_blocks(batch.column("text"), lower=True):
             value, first = _sets(block, words)
@@ -207,12 +259,21 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                     rows.column("print"),
                     pa.array(np.diff(first).astype(np.int32)),
                     pa.array(_set_ids(value, first).view(np.int64)),
-                    _lists(*_bucket_keys(value, first, percent)),
+                    _lists(*_bitmaps(value, first)),
                 ],
-                ["id", "print", "n", "set_id", "buckets"],
+                ["id", "print", "n", "set_id", "bits"],
             )
 
 
+def _bucket_rows(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in word_blocks(batch.column("text"), lower=True):
+            value, first = _sets(block, words)
+            keys, at = _bucket_keys(value, first, percent)
+            ids = np.repeat(_set_ids(value, first), np.diff(at))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64))], ["bucket", "set_id"])
+
+
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in word_blocks(batch.column("text"), lower=True):
@@ -221,27 +282,63 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([ids, _lists(value, first)], ["set_id", "shingles"])
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each tile; rows arrive sorted by tile, which may go on in the next batch."""
+def _each_tile(batches: Iterator[pa.RecordBatch], find: Callable) -> Iterator[pa.RecordBatch]:
+    """Rows arrive sorted by tile, which may go on in the next batch."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         tile = batch.column("tile").to_numpy()
         cuts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1), len(tile)]
         if rest and len(tile) and rest[0].column("tile")[0].as_py() != tile[0]:
-            yield from _tile_links(rest, percent)
+            yield from _found(rest, find)
             rest = []
         for low, high in zip(cuts, cuts[1:]):
             rest.append(batch.slice(low, high - low))
             if high < len(tile):
-                yield from _tile_links(rest, percent)
+                yield from _found(rest, find)
                 rest = []
-    yield from _tile_links(rest, percent)
+    yield from _found(rest, find)
 
 
-def _tile_links(parts: list[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _found(parts: list[pa.RecordBatch], find: Callable) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(parts) if parts else None
-    if rows is None or rows.num_rows < 2:
-        return
+    if rows is not None and rows.num_rows > 1:
+        yield from find(rows)
+
+
+def _possible(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """The sets of a tile that may have a partner there."""
+    maps = [x.values.to_numpy().view(np.uint64) for x in rows.column("bits").combine_chunks()]
+    stay = possible_sets(rows.column("n").to_numpy(), maps, rows.column("block").to_numpy(), percent)
+    yield from rows.select(["tile", "block", "set_id"]).filter(pa.array(stay)).to_batches()
+
+
+def possible_sets(size: np.ndarray, maps: list[np.ndarray], block: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, whether the bitmaps allow that another one is similar enough.
+
+    With two blocks present only pairs across them count.
+    """
+    order = np.argsort(size, kind="stable")
+    size, maps, block = size[order].astype(np.int64), [maps[k] for k in order], block[order]
+    width = np.array([len(m) for m in maps])
+    across = block.min() != block.max()
+    stay = np.zeros(len(size), bool)
+    for wide in np.unique(width):
+        begin, end = np.searchsorted(width, [wide, wide + 1])
+        last = np.searchsorted(size, size[end - 1] * 100 // percent, "right")
+        folded = np.stack([np.bitwise_xor.reduce(m.reshape(-1, wide)) for m in maps[begin:last]])
+        for k in range(begin, end):
+            near = np.arange(k + 1, np.searchsorted(size, size[k] * 100 // percent, "right"))
+            near = near[~(stay[k] & stay[near]) & (not across or block[near] != block[k])]
+            apart = np.bitwise_count(folded[near - begin] ^ folded[k - begin]).sum(axis=1, dtype=np.int64)
+            near = near[apart * (100 + percent) <= (size[near] + size[k]) * (100 - percent)]
+            stay[near] = True
+            stay[k] |= len(near) > 0
+    result = np.zeros(len(size), bool)
+    result[order] = stay
+    return result
+
+
+def _tile_links(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     sets = [x.values.to_numpy().view(np.uint64) for x in rows.column("shingles").combine_chunks()]
     pairs = linked_sets(sets, rows.column("block").to_numpy(), percent)
     if len(pairs):
