@@ -118,10 +118,10 @@ def dead_letter_replay(
     return read_nav_table(spark, f"{work}/table")
 
 
-def _run_monitor(spark: SparkSession, name: str, agg: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _run_monitor(spark: SparkSession, name: str, agg: DataFrame, keys: Sequence[str], fold_every: int | None = 100) -> DataFrame:
     work = fresh_dir(spark, name)
-    monitors.run_changelog(agg, f"{work}/changelog", f"{work}/checkpoint")
-    return monitors.read_current(spark, f"{work}/changelog", keys)
+    monitors.run_monitor(agg, f"{work}/current", f"{work}/checkpoint", keys, fold_every)
+    return monitors.read_current(spark, f"{work}/current", keys)
 
 
 def _classified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,15 +154,15 @@ def stream_family_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_nav_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scheme's newest usable NAV, kept up to date as the stream arrives."""
+    """Each scheme's newest usable NAV, in a table that every batch upserts by scheme."""
     agg = monitors.latest_nav_state(_classified_stream(spark, data_dir))
-    return _run_monitor(spark, "latest-nav", agg, ["Scheme_Code"])
+    return _run_monitor(spark, "latest-nav", agg, ["Scheme_Code"], fold_every=1)
 
 
 def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct quotes with their first arrival, as the stream arrives."""
     agg = monitors.distinct_quotes(_classified_stream(spark, data_dir))
-    return _run_monitor(spark, "dedup", agg, list(monitors.QUOTE_FIELDS))
+    return _run_monitor(spark, "dedup", agg, list(monitors.QUOTE_FIELDS), fold_every=None)
 
 
 def stream_error_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
