@@ -188,11 +188,15 @@ def _set_ids(value: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
-    """Lower ends of the size bands; a set's partners lie in its own band or the next."""
-    ends = [1]
-    while ends[-1] <= largest:
+    """Lower ends of the size bands; a set's partners lie in its own band or the next.
+
+    The list closes the band after that of ``largest``.  No end depends on
+    ``largest``, so sets read apart from each other agree on their bands.
+    """
+    ends = [1, 2]
+    while ends[-2] <= largest:
         ends.append(max(ends[-1] + 1, -(-ends[-1] * max(140, -(-10_000 // percent)) // 100)))
-    return np.array([*ends, ends[-1] * 2 + 1])
+    return np.array(ends)
 
 
 def _bucket_keys(value: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from navlake.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from navlake.llm.near_duplicates import near_duplicate_groups, one_of_each_group, size_bands
 
 SCHEMA = "doc_id long, text string, set_id string, id string"
 
@@ -61,6 +61,19 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert _run(spark, rows, 3, 90) == sorted((i, *v) for i, v in expected.items())
 
 
+@pytest.mark.parametrize("percent", [90, 60])
+def test_copies_on_both_sides_of_a_band_end_meet_across_partitions(spark, percent):
+    rows = []
+    for end in size_bands(percent, 1500)[6:-2].tolist():
+        text = [f"t{end}w{k}" for k in range(end + 2)]  # as many shingles as the band's end
+        rows += [(len(rows), " ".join(text[:-1])), (len(rows) + 1, " ".join(text))]
+    apart = spark.sparkContext.parallelize([(i, t, "x", "y") for i, t in rows], len(rows))
+    got = near_duplicate_groups(spark.createDataFrame(apart, SCHEMA), 3, percent).collect()
+    expected = _brute(rows, 3, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert len({group for _, group in expected.values()}) == len(rows) // 2
+
+
 def test_odd_rows(spark):
     long = " ".join(f"v{k}" for k in range(60_000))
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (None, "z z z z"), (8, long), (9, long + " end")]
