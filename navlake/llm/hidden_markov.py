@@ -80,35 +80,37 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "count"])
 
 
-def _expected(model: HiddenMarkovModel, words: np.ndarray, endings: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Expected counts of starts, moves and emissions over some texts, as one flat array."""
+def _expected(model: HiddenMarkovModel, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Expected counts of starts, moves and emissions over some texts, and their log-likelihood, as one flat array."""
     pieces = np.unique(np.concatenate([first, *(np.arange(a, b, _PIECE) for a, b in zip(first, first[1:]))]).astype(int))
-    classes, _ = model.look_up(words, endings)
     fits, chains = model.emits.T[classes], Chains(pieces)
     seen, scale = chains.forward(fits, model.start, model.moves)
     ahead = chains.backward(fits, model.moves, scale)
     posterior = seen * ahead
-    inside = np.ones(len(words), bool)
+    inside = np.ones(len(classes), bool)
     inside[pieces[:-1]] = False
     inside = np.flatnonzero(inside)
     moved = model.moves * (seen[inside - 1].T @ (fits * ahead / scale[:, None])[inside])
     emitted = [np.bincount(classes, weights=p, minlength=model.emits.shape[1]) for p in posterior.T]
-    return np.concatenate([posterior[pieces[:-1]].sum(axis=0), moved.ravel(), np.concatenate(emitted)])
+    return np.concatenate([posterior[pieces[:-1]].sum(axis=0), moved.ravel(), *emitted, [np.log(scale).sum()]])
 
 
 def _updated(model: HiddenMarkovModel, counts: np.ndarray) -> HiddenMarkovModel:
     states = len(model.start)
-    start, moves, emits = np.split(counts, [states, states + states * states])
+    start, moves, emits, _ = np.split(counts, [states, states + states * states, -1])
     share = lambda x, extra: (x + extra) / (x + extra).sum(axis=-1, keepdims=True)
     parts = share(start, 0.1), share(moves.reshape(states, states), 0.1), share(emits.reshape(states, -1), 0.01)
     return HiddenMarkovModel(**{**vars(model), **dict(zip(("start", "moves", "emits"), parts))})
 
 
-def train(texts: DataFrame, vocabulary: DataFrame, states: int = 8, rounds: int = 1, first_texts: int = 400) -> HiddenMarkovModel:
+def train(
+    texts: DataFrame, vocabulary: DataFrame, states: int = 8, least_gain: float = 1e-4, first_texts: int = 400
+) -> HiddenMarkovModel:
     """Train on ``texts`` (doc_id, text) with their ``vocabulary`` (word, ending, count).
 
-    The states start from a few rounds over about ``first_texts`` texts; then every
-    round uses all texts.
+    The states start from a few rounds over about ``first_texts`` texts.  Then every
+    round uses all texts, until one raises their log-likelihood by no more than
+    ``least_gain`` a token.
     """
     total = vocabulary.agg(F.sum("count"), F.count("*")).first()
     top = vocabulary.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
@@ -133,15 +135,18 @@ def train(texts: DataFrame, vocabulary: DataFrame, states: int = 8, rounds: int
     if sample:
         pieces = [(np.frombuffer(r.words, np.uint64), np.frombuffer(r.endings, np.int64)) for r in sample]
         first = np.cumsum([0, *(len(w) for w, _ in pieces)])
-        words, endings = (np.concatenate(x) for x in zip(*pieces))
+        classes, _ = model.look_up(*(np.concatenate(x) for x in zip(*pieces)))
         for _ in range(25):
-            model = _updated(model, _expected(model, words, endings, first))
-    for _ in range(rounds):
-        cells = texts.select("text").mapInArrow(_count_task(model), "cell int, value double")
-        sums = np.zeros(states + states * states + states * emits.shape[1])
+            model = _updated(model, _expected(model, classes, first))
+    encoded = texts.select("text").mapInArrow(_class_task(model), "classes binary, first binary").checkpoint()
+    reached, gain = -np.inf, np.inf
+    while gain > least_gain * model.tokens:
+        cells = encoded.mapInArrow(_count_task(model), "cell int, value double")
+        sums = np.zeros(states + states * states + states * emits.shape[1] + 1)
         for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
             sums[cell] = value
         model = _updated(model, sums)
+        reached, gain = sums[-1], sums[-1] - reached
     return model
 
 
@@ -159,12 +164,25 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["words", "endings"])
 
 
+def _class_task(model: HiddenMarkovModel):
+    """The class of each token, which stays the same in all rounds, and where each text's tokens begin."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                words, endings, first = _tokens(block)
+                parts = model.look_up(words, endings)[0].astype(np.int16), first.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["classes", "first"])
+
+    return run
+
+
 def _count_task(model: HiddenMarkovModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: np.ndarray | float = 0.0
         for batch in batches:
-            for block in _blocks(batch):
-                sums = sums + _expected(model, *_tokens(block))
+            for classes, first in zip(*(batch.column(k).to_pylist() for k in ("classes", "first"))):
+                sums = sums + _expected(model, np.frombuffer(classes, np.int16), np.frombuffer(first, np.int64))
         cells = np.flatnonzero(sums)
         if np.ndim(sums):
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(sums[cells])], ["cell", "value"])
@@ -172,10 +190,11 @@ def _count_task(model: HiddenMarkovModel):
     return run
 
 
-def text_likelihood(documents: DataFrame, training: DataFrame, states: int = 8, rounds: int = 1) -> DataFrame:
+def text_likelihood(documents: DataFrame, training: DataFrame, states: int = 8, least_gain: float = 1e-4) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents`` (doc_id, text).
 
-    The model learns from all texts of ``training``, which has the same columns.
+    The model learns from all texts of ``training``, which has the same columns, until
+    a round over them gains no more than ``least_gain`` in log-likelihood a token.
     score is the model's log10 probability of the whole text with its end,
     base_score that of the words taken one by one by their smoothed counts; n_known
     counts tokens that training has.  Null and empty texts consist of their end.
@@ -184,7 +203,7 @@ def text_likelihood(documents: DataFrame, training: DataFrame, states: int = 8,
     """
     vocabulary = training.select("text").mapInArrow(_vocabulary, "word long, ending int, count long").groupBy("word")
     vocabulary = vocabulary.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")).checkpoint()
-    model = train(training.select("doc_id", "text"), vocabulary, states, rounds)
+    model = train(training.select("doc_id", "text"), vocabulary, states, least_gain)
     keyed = documents.select(ordered_id().alias("id"), F.xxhash64("doc_id", "text").alias("key"), "text")
     own = keyed.mapInArrow(_score_task(model), "id long, key long, n_tokens long, known long, worth double, rest double")
     own = own.checkpoint()

@@ -14,4 +14,4 @@ def fold(folds: int) -> Column:
 def even_sample(rows: DataFrame, most_rows: int) -> DataFrame:
     """About ``most_rows`` of ``rows``, chosen by the hash of doc_id, or all of them if there are fewer."""
     share = most_rows / max(most_rows, rows.count())
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))

@@ -9,6 +9,7 @@ import pytest
 
 from navlake.llm import hidden_markov
 from navlake.llm.hidden_markov import text_likelihood
+from navlake.llm.sampling import even_sample
 
 
 def _words(text):
@@ -50,3 +51,18 @@ def test_odd_tables(spark):
     assert text_likelihood(docs.limit(0), docs).collect() == []
     long = spark.createDataFrame([(1, "q r " * 100_000)], "doc_id long, text string")
     assert math.isfinite(text_likelihood(long, docs).first().score)
+
+
+def test_learns_texts_that_the_start_lacks(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "even_sample", lambda texts, _: texts.where("doc_id < 100"))
+    rng = np.random.default_rng(3)
+    plain = [" ".join(f"p{k}" for k in rng.integers(0, 40, 60)) for _ in range(100)]
+    # In these every other word is of another kind, which is worth log10(2) a word.
+    turns = [" ".join(f"{'xy'[k % 2]}{n}" for k, n in enumerate(rng.integers(0, 40, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(plain + turns)), "doc_id long, text string")
+    later = [r for r in text_likelihood(docs, docs).collect() if r.doc_id >= 100]
+    assert sum(r.score - r.base_score for r in later) > 0.25 * sum(r.n_tokens for r in later)
+
+
+def test_sample_of_a_huge_table_is_not_empty(spark):
+    assert even_sample(spark.range(8_000_000).withColumnRenamed("id", "doc_id"), 4).count() > 0
