@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from navlake.llm.mixing import mix_plan
 from navlake.llm.near_duplicates import near_duplicate_groups
 from navlake.llm.quality_rules import judged_documents
 from navlake.llm.sampling import fold
+from navlake.llm.sentence_pieces import token_digests
+from navlake.llm.source_divergence import source_divergence
 from navlake.llm.substring_dedup import passage_report
 from navlake.llm.toxicity import learn_toxicity, toxicity_scores
 from navlake.llm.url_filters import judged_pages
 from navlake.llm.web_archive import read_captures, write_archive
+from navlake.llm.whitening import whitened_components
 from navlake.tables import table_path
 from navlake.workspace import fresh_dir
 
@@ -104,3 +109,22 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading components of all embeddings, uncorrelated and of equal spread."""
+    return whitened_components(_table(spark, data_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digests of the tokens of every document, and a digest of the text they give back.
+
+    The model is read from the folder ``tokenizers``, by default the one that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return token_digests(_table(spark, data_dir, "documents"), file.read())
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the other sources of its language, and which terms set it apart."""
+    return source_divergence(_table(spark, data_dir, "documents"))
