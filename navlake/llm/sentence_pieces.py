@@ -51,9 +51,11 @@ def decoded_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            for low, high in _parts(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(), _BLOCK_BYTES // 4):
+            lengths = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy()
+            for low, high in _parts(lengths, _BLOCK_BYTES // 4):
                 part = batch.slice(low, high - low)
-                texts = [processor.decode(ids) if ids else "" for ids in part.column("ids").to_pylist()]
+                ids, ends = part.column("ids").flatten().to_numpy().tolist(), [0, *np.cumsum(lengths[low:high]).tolist()]
+                texts = [processor.decode(ids[a:b]) if a < b else "" for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
@@ -114,11 +116,18 @@ class ChunkTable:
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         if len(self._chunks) > _MOST_CHUNKS:
             self._clear()
-        new = chunks.filter(pc.is_null(pc.index_in(chunks, value_set=self._chunks)))
-        ids = [self._processor.encode(chunk) if chunk else self._lone_space() for chunk in new.to_pylist()]
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
-        return self._ids.take(pc.index_in(chunks, value_set=self._chunks))
+        at = pc.index_in(chunks, value_set=self._chunks)
+        new = chunks.filter(pc.is_null(at))
+        if len(new):
+            texts = new.to_pylist()
+            ids = self._processor.encode(texts, num_threads=1)
+            if "" in texts:
+                ids[texts.index("")] = self._lone_space()
+            places = np.arange(len(self._chunks), len(self._chunks) + len(new), dtype=np.int32)
+            at = pc.replace_with_mask(at, pc.is_null(at), pa.array(places))
+            self._chunks = pa.concat_arrays([self._chunks, new])
+            self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        return self._ids.take(at)
 
     def _lone_space(self) -> list[int]:
         """Ids of one space at the end of a text; alone it would count as an empty text."""
