@@ -52,18 +52,16 @@ def source_divergence(documents: DataFrame, least_documents: int = 30, top: int
         F.sum("rows").alias("n"), F.min(F.struct("id", "source", "rows")).alias("one")
     ).checkpoint()
     groups = by_source.select(*_GROUP).distinct().checkpoint()
-    counts = _term_counts(rows, by_source).checkpoint()
-
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    kept = kept.where(F.col("documents") >= least_documents).select("lang", "term", "n").checkpoint()
-    held = counts.join(kept.select("lang", "term"), ["lang", "term"]).select(*_GROUP, "term", "n").checkpoint()
-    terms = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
-    sizes = groups.join(held.groupBy(*_GROUP).agg(F.sum("n").alias("total")), _GROUP, "left")
-    sizes = sizes.join(terms.select("lang", "terms"), "lang", "left").na.fill(0, ["total", "terms"])
+    kept = _term_counts(rows, by_source, least_documents).checkpoint()
+
+    usual = kept.groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint()
+    terms = usual.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total")).checkpoint()
+    sizes = groups.join(kept.groupBy(*_GROUP).agg(F.sum("n").alias("total")), _GROUP, "left")
+    sizes = join_facts(sizes, terms.select("lang", "terms"), ["lang"], "left").na.fill(0, ["total", "terms"])
     sizes = sizes.withColumn("without", F.when(F.col("terms") > 0, _share(F.lit(0)))).na.fill(0, ["without"]).checkpoint()
 
-    used = held.join(sizes, _GROUP).withColumn("share", _share(F.col("n"))).select(*_GROUP, "term", "share", "without").checkpoint()
-    usual = kept.join(terms, "lang").select("lang", "term", _share(F.col("n")).alias("usual"))
+    used = join_facts(kept, sizes, _GROUP, "inner").select(*_GROUP, "term", _share(F.col("n")).alias("share"), "without").checkpoint()
+    usual = join_facts(usual, terms, ["lang"], "inner").select("lang", "term", _share(F.col("n")).alias("usual"))
     more = used.join(usual, ["lang", "term"]).withColumn("value", F.col("share") - F.col("usual")).where("value > 0")
     ranked = _ranked(more.select(*_GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), "value"))
     return _ranked(_pairs(used, sizes)).unionByName(ranked.where(F.col("rank") <= top))
@@ -89,9 +87,9 @@ def _pairs(used: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     other = sizes.select("lang", F.col("source").alias("item"), F.col("without").alias("item_without"))
     apart = F.abs(F.col("without") - F.col("item_without"))
-    base = sizes.join(other, "lang").select(*_GROUP, "item", (F.col("terms") * apart).alias("value"))
+    base = join_facts(sizes, other, ["lang"], "inner").select(*_GROUP, "item", (F.col("terms") * apart).alias("value"))
     to_absent = F.abs(F.col("share") - F.col("item_without"))
-    single = used.join(other, "lang").groupBy(*_GROUP, "item").agg(F.sum(to_absent - apart).alias("value"))
+    single = join_facts(used, other, ["lang"], "inner").groupBy(*_GROUP, "item").agg(F.sum(to_absent - apart).alias("value"))
     theirs = used.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("item_share"), F.col("without").alias("item_without"))
     change = F.abs(F.col("share") - F.col("item_share")) - to_absent - F.abs(F.col("item_share") - F.col("without")) + apart
     both = used.join(theirs, ["lang", "term"]).groupBy(*_GROUP, "item").agg(F.sum(change).alias("value"))
@@ -102,8 +100,11 @@ def _pairs(used: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _term_counts(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents): each distinct text is split once and counts for all its copies."""
+def _term_counts(rows: DataFrame, by_source: DataFrame, least_documents: int) -> DataFrame:
+    """(lang, source, term, n) of the terms that count: each distinct text is split once and counts for all its copies.
+
+    The counts of a term meet in one place, so that rare terms go before anything else is done with them.
+    """
     copies = F.collect_list(F.struct("source", "n")).alias("copies")
     texts = by_source.groupBy(*_TEXT).agg(F.min("one").alias("one"), copies).select("one.*", *_TEXT, "copies").checkpoint()
     keys = ["id", "source", *_TEXT]
@@ -116,7 +117,10 @@ def _term_counts(rows: DataFrame, by_source: DataFrame) -> DataFrame:
     split = chosen.select("lang", "text", "copies").mapInArrow(
         _count_terms, "lang string, source string, term string, n long, documents long"
     )
-    return split.groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    by_term = split.repartition("lang", "term").groupBy("lang", "term", "source")
+    sums = by_term.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).groupBy("lang", "term")
+    found = sums.agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
+    return found.where(F.col("documents") >= least_documents).select("lang", "term", F.inline("sources")).select(*_GROUP, "term", "n")
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
