@@ -132,8 +132,10 @@ def _clusters(texts: DataFrame, unique: DataFrame, words: int, percent: int) ->
     buckets = _texts_of(texts, unique).mapInArrow(
         lambda batches: _bucket_rows(batches, words, percent), "bucket long, set_id long"
     )
+    # Few buckets repeat within a task, so they are dealt out without being grouped there first.
     meeting = (
-        buckets.groupBy("bucket")
+        buckets.repartition("bucket")
+        .groupBy("bucket")
         .agg(
             F.count("*").alias("members"),
             F.bit_xor("set_id").alias("who"),
