@@ -3,8 +3,9 @@
 Every word belongs to a class: frequent words have one each, the others share one
 with the words of the same ending.  Hidden states emit classes and follow each
 other; a class emits its words in proportion to their counts in the corpus.  States
-are trained by Baum-Welch: tasks compute expected counts for their documents, Spark
-adds them up, and the sums are the next model.  The likelihood of a text is exact,
+are trained by incremental Baum-Welch: the texts fall into slices, tasks compute expected counts for
+the documents of one slice, Spark adds them up, and the sums of all slices are the next model.  So the
+model improves several times in one pass over the texts.  The likelihood of a text is exact,
 by the scaled forward recursion over the whole text.
 
 Word counts live in a Spark table and meet the texts in a join, since the
@@ -26,6 +27,7 @@ from navlake.llm.chains import Chains
 from navlake.llm.joining import ordered_id, plain_id
 from navlake.llm.sampling import even_sample
 from navlake.llm.words import Words, mix, word_blocks
+from navlake.workspace import fresh_dir
 
 #: Frequent words sent with the model, and how many of them have a class of their own.
 FREQUENT, OWN_CLASSES = 65_536, 1_500
@@ -104,13 +106,13 @@ def _updated(model: HiddenMarkovModel, counts: np.ndarray) -> HiddenMarkovModel:
 
 
 def train(
-    texts: DataFrame, vocabulary: DataFrame, states: int = 8, least_gain: float = 1e-4, first_texts: int = 400
+    texts: DataFrame, vocabulary: DataFrame, states: int = 8, passes: int = 3, slices: int = 20, first_texts: int = 400
 ) -> HiddenMarkovModel:
     """Train on ``texts`` (doc_id, text) with their ``vocabulary`` (word, ending, count).
 
-    The states start from a few rounds over about ``first_texts`` texts.  Then every
-    round uses all texts, until one raises their log-likelihood by no more than
-    ``least_gain`` a token.
+    The states start from a few rounds over about ``first_texts`` texts.  Then all texts
+    are read ``passes`` times, in ``slices`` by the hash of doc_id.  After every slice the model is made anew
+    from the latest expected counts of each slice.
     """
     total = vocabulary.agg(F.sum("count"), F.count("*")).first()
     top = vocabulary.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
@@ -138,15 +140,19 @@ def train(
         classes, _ = model.look_up(*(np.concatenate(x) for x in zip(*pieces)))
         for _ in range(25):
             model = _updated(model, _expected(model, classes, first))
-    encoded = texts.select("text").mapInArrow(_class_task(model), "classes binary, first binary").checkpoint()
-    reached, gain = -np.inf, np.inf
-    while gain > least_gain * model.tokens:
-        cells = encoded.mapInArrow(_count_task(model), "cell int, value double")
-        sums = np.zeros(states + states * states + states * emits.shape[1] + 1)
-        for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
-            sums[cell] = value
-        model = _updated(model, sums)
-        reached, gain = sums[-1], sums[-1] - reached
+    path = fresh_dir(texts.sparkSession, "hidden-markov")
+    sliced = texts.select("text", F.pmod(F.xxhash64("doc_id", F.lit("slice")), F.lit(slices)).cast("int").alias("slice"))
+    encoded = sliced.mapInArrow(_class_task(model), "slice int, classes binary, first binary")
+    encoded.write.partitionBy("slice").parquet(path)
+    encoded = texts.sparkSession.read.schema(encoded.schema).parquet(path)
+    latest = np.zeros((slices, states + states * states + states * emits.shape[1] + 1))
+    for turn in range(passes * slices):
+        own = encoded.where(F.col("slice") == turn % slices).select("classes", "first")
+        cells = own.mapInArrow(_count_task(model), "cell int, value double").groupBy("cell").agg(F.sum("value")).collect()
+        latest[turn % slices] = 0
+        for cell, value in cells:
+            latest[turn % slices, cell] = value
+        model = _updated(model, latest.sum(axis=0))
     return model
 
 
@@ -165,14 +171,18 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _class_task(model: HiddenMarkovModel):
-    """The class of each token, which stays the same in all rounds, and where each text's tokens begin."""
+    """For the texts of each slice the class of every token, which stays the same throughout, and where each text's tokens begin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):
                 words, endings, first = _tokens(block)
-                parts = model.look_up(words, endings)[0].astype(np.int16), first.astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["classes", "first"])
+                classes, lengths = model.look_up(words, endings)[0].astype(np.int16), np.diff(first)
+                of = batch.column("slice").to_numpy()[block.rows]
+                for k in np.unique(of):
+                    parts = classes[np.repeat(of == k, lengths)], np.append(0, np.cumsum(lengths[of == k])).astype(np.int64)
+                    columns = [pa.array([k], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)]
+                    yield pa.RecordBatch.from_arrays(columns, ["slice", "classes", "first"])
 
     return run
 
@@ -190,20 +200,21 @@ def _count_task(model: HiddenMarkovModel):
     return run
 
 
-def text_likelihood(documents: DataFrame, training: DataFrame, states: int = 8, least_gain: float = 1e-4) -> DataFrame:
+def text_likelihood(documents: DataFrame, training: DataFrame, states: int = 8, passes: int = 3) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents`` (doc_id, text).
 
-    The model learns from all texts of ``training``, which has the same columns, until
-    a round over them gains no more than ``least_gain`` in log-likelihood a token.
+    The model learns from all texts of ``training``, which has the same columns, in
+    ``passes`` over them.
     score is the model's log10 probability of the whole text with its end,
     base_score that of the words taken one by one by their smoothed counts; n_known
     counts tokens that training has.  Null and empty texts consist of their end.
     Letters A to Z count as lower case.  Repeated rows and null doc_ids stay; other
-    columns are ignored.  Without any training text both scores use the smoothing alone.
+    columns are ignored.  Without any training text base_score uses the smoothing alone, and score
+    comes from untrained states.
     """
     vocabulary = training.select("text").mapInArrow(_vocabulary, "word long, ending int, count long").groupBy("word")
     vocabulary = vocabulary.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")).checkpoint()
-    model = train(training.select("doc_id", "text"), vocabulary, states, least_gain)
+    model = train(training.select("doc_id", "text"), vocabulary, states, passes)
     keyed = documents.select(ordered_id().alias("id"), F.xxhash64("doc_id", "text").alias("key"), "text")
     own = keyed.mapInArrow(_score_task(model), "id long, key long, n_tokens long, known long, worth double, rest double")
     own = own.checkpoint()
