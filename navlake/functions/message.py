@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from navlake.functions.names import sanitized_names
 from navlake.schemas import BODY_KEYS, METADATA_KEYS, QUOTE_COLUMNS, QUOTE_KEYS, ROOT_KEYS
 
 
@@ -88,12 +89,18 @@ class ParsedMessage:
     Use :meth:`stages` to add the intermediate columns in order (each stage
     may refer only to the columns of earlier stages), then :meth:`reason`,
     :meth:`n_quotes` and :meth:`bound_quotes` over the last stage.
+
+    ``text_fields`` are further optional text keys of a quote, checked and bound
+    like the others; ``extra_quote_keys`` are accepted with any value and not bound.
     """
 
-    def __init__(self, text_col: str = "text", extra_quote_keys: Sequence[str] = (), prefix: str = "_m_"):
+    def __init__(
+        self, text_col: str = "text", extra_quote_keys: Sequence[str] = (), prefix: str = "_m_", text_fields: Sequence[str] = ()
+    ):
         self.text = text_col
         self.p = prefix
-        self.allowed_quote_keys = tuple(QUOTE_KEYS) + tuple(k for k in extra_quote_keys if k not in QUOTE_KEYS)
+        self.fields = dict(zip(QUOTE_KEYS, QUOTE_COLUMNS)) | dict(zip(text_fields, sanitized_names(text_fields)))
+        self.allowed_quote_keys = tuple(self.fields) + tuple(k for k in extra_quote_keys if k not in self.fields)
 
     def c(self, name: str) -> str:
         return f"`{self.p}{name}`"
@@ -121,7 +128,7 @@ class ParsedMessage:
 
     def reason_sql(self) -> str:
         c = self.c
-        quote_known = _sql_array(QUOTE_KEYS)
+        quote_known = _sql_array(tuple(self.fields))
         unknown = (
             f"{c('root')} IS NOT NULL AND ("
             f"{_extra_keys(c('root'), ROOT_KEYS)} "
@@ -165,7 +172,7 @@ class ParsedMessage:
     def bound_quotes(self, reason_col: str = "reason") -> Column:
         """Array of typed quote structs for accepted messages, NULL otherwise."""
         fields = [f"'pos', i"]
-        for key, col in zip(QUOTE_KEYS, QUOTE_COLUMNS):
+        for key, col in self.fields.items():
             member = f"try_element_at(q, {_sql_str(key)})"
             if key == "Scheme Code":
                 fields.append(f"'{col}', {scheme_code_sql(member)}")

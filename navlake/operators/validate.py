@@ -18,6 +18,7 @@ def classify_records(
     records: DataFrame,
     extra_quote_keys: Sequence[str] = (),
     text_col: str | None = None,
+    text_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Decode and validate every record in one narrow projection.
 
@@ -28,9 +29,10 @@ def classify_records(
     the result has one row per input record and no shuffle.
 
     ``text_col`` names an existing text column to validate instead of the
-    record's binary ``value``.
+    record's binary ``value``.  ``text_fields`` are optional text keys that quotes
+    have gained; they are bound as well, under their table-safe names.
     """
-    pm = ParsedMessage("text", extra_quote_keys)
+    pm = ParsedMessage("text", extra_quote_keys, text_fields=text_fields)
     keep = [c for c in records.columns if c not in ("value", "text")]
     text = F.col(text_col) if text_col else decode_utf8("value")
     df = records.select(*keep, text.alias("text"))
@@ -57,13 +59,14 @@ def parse_once(df: DataFrame) -> DataFrame:
 
 
 def accepted_quotes(classified: DataFrame, id_columns: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """One row per quote of every accepted record, in the 11 typed fields.
+    """One row per quote of every accepted record, in the 11 typed fields and any further ones that were bound.
 
     Rejected records carry no quote array, so the generator alone drops
     them; there is no filter for the optimizer to push into the parse.
     """
+    gained = [c for c in classified.schema["quotes"].dataType.elementType.names if c not in ("pos", *QUOTE_COLUMNS)]
     return classified.select(*id_columns, F.inline("quotes")).select(
-        *id_columns, F.col("pos").cast("int").alias("pos"), *QUOTE_COLUMNS
+        *id_columns, F.col("pos").cast("int").alias("pos"), *QUOTE_COLUMNS, *gained
     )
 
 

@@ -1,8 +1,9 @@
 """Where a data folder keeps each table.
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``:
-``nav_feed`` (input-topic records), ``nav_landed`` (the NAV table as landed)
-and ``nav_rejects`` (error-topic records).
+``nav_feed`` (input-topic records), ``nav_landed`` (the NAV table as landed),
+``nav_rejects`` (error-topic records), ``nav_trackers`` (quotes of index trackers),
+``nav_runs`` and ``nav_run_partitions`` (the NAV table's versions and their partitions).
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from navlake.sources.table import read_error_records, read_nav_table
 FEED = "nav_feed"
 LANDED = "nav_landed"
 REJECTS = "nav_rejects"
+TRACKERS = "nav_trackers"
+RUNS = "nav_runs"
+RUN_PARTITIONS = "nav_run_partitions"
 
 
 def table_path(data_dir: str, table: str) -> str:
