@@ -74,21 +74,15 @@ def daily_returns(table: DataFrame, with_category: bool = False) -> DataFrame:
     With ``with_category`` the rows also carry the scheme's category on the
     return's date (NULL when its usable rows that day have none).
     """
+    return returns_of(daily_nav_and_category(table), "Scheme_Category") if with_category else returns_of(daily_nav(table))
+
+
+def returns_of(daily: DataFrame, *extra: str) -> DataFrame:
+    """Returns of a series that has one ``nav`` for each scheme and date, with ``extra`` columns of it."""
     w = _by_scheme()
-    d = daily_nav_and_category(table) if with_category else daily_nav(table)
-    extra = ["Scheme_Category"] if with_category else []
-    return (
-        d.select(
-            "Scheme_Code",
-            "Date",
-            F.lag("Date").over(w).alias("prev_date"),
-            "nav",
-            F.lag("nav").over(w).alias("prev_nav"),
-            *extra,
-        )
-        .where(F.col("prev_date").isNotNull())
-        .withColumn("ret", F.col("nav") / F.col("prev_nav") - 1)
-    )
+    before = [F.lag(c).over(w).alias(name) for c, name in (("Date", "prev_date"), ("nav", "prev_nav"))]
+    rows = daily.select("Scheme_Code", "Date", before[0], "nav", before[1], *extra)
+    return rows.where(F.col("prev_date").isNotNull()).withColumn("ret", F.col("nav") / F.col("prev_nav") - 1)
 
 
 def rolling_average(table: DataFrame, window_days: int = 20) -> DataFrame:
@@ -194,3 +188,84 @@ def period_returns(
         *[(F.col("nav") / F.col(f"base_{name}") - 1).alias(name) for name, _ in PERIODS],
         *keep,
     )
+
+
+def risk_profiles(table: DataFrame) -> DataFrame:
+    """Per scheme, the spread of its daily returns and its deepest fall from a peak.
+
+    All steps are by scheme, so the series is shuffled once.
+    """
+    w = _by_scheme()
+    so_far, all_days = w.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("Scheme_Code")
+    at_peak = F.when(F.col("nav") == F.col("peak"), F.col("Date"))
+    falls = (
+        daily_nav(table)
+        .withColumns({"ret": F.col("nav") / F.lag("nav").over(w) - 1, "peak": F.max("nav").over(so_far)})
+        .withColumns({"fall": F.col("nav") / F.col("peak") - 1, "peak_date": F.last(at_peak, ignorenulls=True).over(so_far)})
+        .withColumn("worst", F.min(F.struct("fall", "Date", "peak", "peak_date")).over(all_days))
+    )
+    recovered = (F.col("Date") > F.col("worst.Date")) & (F.col("nav") >= F.col("worst.peak"))
+    profiles = falls.groupBy("Scheme_Code").agg(
+        F.count("ret").alias("returns"),
+        F.stddev_samp("ret").alias("volatility"),
+        F.min("worst").alias("worst"),
+        F.min(F.when(recovered, F.col("Date"))).alias("recovery"),
+    )
+    if_fell = lambda c: F.when(F.col("worst.fall") < 0, F.col(c))
+    return profiles.select(
+        "Scheme_Code",
+        "returns",
+        "volatility",
+        F.col("worst.fall").alias("max_drawdown"),
+        if_fell("worst.peak_date").alias("peak_date"),
+        if_fell("worst.Date").alias("trough_date"),
+        if_fell("recovery").alias("recovery_date"),
+    )
+
+
+def savings_plans(table: DataFrame, amount: float = 1000.0) -> DataFrame:
+    """Per scheme, what ``amount`` invested on the first usable day of every month is worth on the last usable day.
+
+    A scheme's instalments number at most one a month, so its list of them is short.
+    """
+    d = daily_nav(table)
+    last = Window.partitionBy("Scheme_Code")
+    months = d.withColumns({"end": F.max("Date").over(last), "end_nav": F.max_by("nav", "Date").over(last)}).groupBy(
+        "Scheme_Code", F.trunc("Date", "month").alias("month")
+    )
+    first = months.agg(F.min("Date").alias("Date"), F.min_by("nav", "Date").alias("nav"), F.min("end").alias("end"), F.min("end_nav").alias("end_nav"))
+    years = F.date_diff("end", "Date") / F.lit(365.0)
+    plans = first.where("Date < end").groupBy("Scheme_Code").agg(
+        F.count("*").alias("instalments"),
+        F.sum(F.lit(float(amount)) / F.col("nav")).alias("units"),
+        F.min("end_nav").alias("end_nav"),
+        F.sort_array(F.collect_list(years), asc=False).alias("years"),
+    )
+    plans = plans.withColumn("value", F.col("units") * F.col("end_nav"))
+    rate = F.when(F.col("years")[0] >= 1, yearly_rate("years", F.col("value") / F.lit(float(amount))))
+    return plans.select(
+        "Scheme_Code", "instalments", (F.col("instalments") * F.lit(float(amount))).alias("invested"), "units", "value", rate.alias("annual_return")
+    )
+
+
+def yearly_rate(years: str, worth: Column, steps: int = 60) -> Column:
+    """The yearly rate at which payments of 1, made ``years`` ago (longest first), are ``worth`` so much.
+
+    With x the logarithm of 1 + rate, log(sum(exp(years * x))) is convex and rises with x.  Newton's
+    method started above the root therefore falls towards it without ever passing it, however large the loss.
+    """
+    goal = F.log(worth)
+
+    def step(state: Column, _: Column) -> Column:
+        x = state["x"]
+        sums = F.aggregate(
+            years,
+            F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("slope")),
+            lambda s, t: F.struct((s["total"] + F.exp(t * x)).alias("total"), (s["slope"] + t * F.exp(t * x)).alias("slope")),
+        )
+        moved = F.transform(F.array(sums), lambda s: x - (F.log(s["total"]) - goal) * s["total"] / s["slope"])[0]
+        new = F.transform(F.array(moved), lambda m: F.struct(m.alias("x"), (F.abs(m - x) <= 1e-15 * (1 + F.abs(m))).alias("done")))[0]
+        return F.when(state["done"], state).otherwise(new)
+
+    start = F.struct((goal / F.col(years)[0]).alias("x"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda s: F.expm1(s["x"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from navlake import tables
 from navlake.functions.prices import usable_nav
 from navlake.operators import timeseries as ts
+from navlake.operators.similar_series import correlated_schemes
 
 
 def daily_nav_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +159,21 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
+def scheme_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility of each scheme and its deepest fall, with the dates of peak, trough and recovery."""
+    return ts.risk_profiles(tables.landed(spark, data_dir))
+
+
+def sip_returns(spark: SparkSession, data_dir: str, amount: float = 1000.0) -> DataFrame:
+    """What a monthly savings plan in each scheme would have earned."""
+    return ts.savings_plans(tables.landed(spark, data_dir), amount)
+
+
+def scheme_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of schemes in a category that are likely duplicates, such as trackers of one index."""
+    return correlated_schemes(spark.read.parquet(tables.table_path(data_dir, tables.TRACKERS)))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # queries above return; tests compare each query with its statement.
 _USABLE_DAILY = r"""
@@ -296,3 +312,28 @@ SELECT Scheme_Category, Date, schemes, mean_ret,
        100 * exp(sum(ln(1 + mean_ret)) OVER (PARTITION BY Scheme_Category ORDER BY Date
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS index_value
 FROM m"""
+
+
+SCHEME_RISK_PROFILE_SQL = "WITH " + _RETURNS + r""",
+f AS (SELECT Scheme_Code, Date, nav, max(nav) OVER (PARTITION BY Scheme_Code ORDER BY Date) AS peak FROM d),
+t AS (SELECT Scheme_Code, min(nav / peak - 1) AS fall, arg_min(Date, (nav / peak - 1, Date)) AS trough FROM f GROUP BY Scheme_Code),
+k AS (SELECT t.*, (SELECT peak FROM f WHERE f.Scheme_Code = t.Scheme_Code AND f.Date = t.trough) AS peak FROM t),
+v AS (SELECT Scheme_Code, count(*) AS returns, stddev_samp(ret) AS volatility FROM ret GROUP BY Scheme_Code)
+SELECT k.Scheme_Code, coalesce(v.returns, 0) AS returns, v.volatility, k.fall AS max_drawdown,
+       CASE WHEN fall < 0 THEN (SELECT max(Date) FROM d WHERE d.Scheme_Code = k.Scheme_Code AND Date < trough AND nav = peak) END AS peak_date,
+       CASE WHEN fall < 0 THEN trough END AS trough_date,
+       CASE WHEN fall < 0 THEN (SELECT min(Date) FROM d WHERE d.Scheme_Code = k.Scheme_Code AND Date > trough AND nav >= peak) END AS recovery_date
+FROM k LEFT JOIN v USING (Scheme_Code)"""
+
+# All pairs of a category, which the query finds without comparing them all.
+SCHEME_RETURN_CORRELATION_SQL = "WITH " + _RETURNS.replace("nav_landed", "nav_trackers").replace("Mutual_Fund_Family, ", "") + r""",
+c AS (
+  SELECT Scheme_Code, first(Scheme_Category ORDER BY n DESC, Scheme_Category) AS category
+  FROM (SELECT Scheme_Code, Scheme_Category, count(*) AS n FROM nav_trackers WHERE Scheme_Category IS NOT NULL GROUP BY ALL)
+  GROUP BY Scheme_Code
+)
+SELECT ca.category AS Scheme_Category, a.Scheme_Code AS code_a, b.Scheme_Code AS code_b, count(*) AS n, corr(a.ret, b.ret) AS correlation
+FROM ret a JOIN ret b ON a.Date = b.Date AND a.prev_date = b.prev_date AND a.Scheme_Code < b.Scheme_Code
+JOIN c ca ON ca.Scheme_Code = a.Scheme_Code JOIN c cb ON cb.Scheme_Code = b.Scheme_Code AND ca.category = cb.category
+GROUP BY ALL
+HAVING count(*) >= 20 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) AND corr(a.ret, b.ret) >= 0.99"""

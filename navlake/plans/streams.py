@@ -25,6 +25,7 @@ from navlake.sinks.nav_table import append_partitioned, attach_table
 from navlake.sources.table import read_nav_table
 from navlake.streaming import monitors
 from navlake.streaming.ingest import IngestSettings, run_available, write_batch
+from navlake.streaming.returns import ReturnsTable, run_refresh
 from navlake.workspace import fresh_dir
 
 
@@ -165,6 +166,15 @@ def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_monitor(spark, "dedup", agg, list(monitors.QUOTE_FIELDS), fold_every=None)
 
 
+def nav_returns_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table's daily returns, kept current while the feed arrives as a stream."""
+    work = fresh_dir(spark, "returns")
+    returns = ReturnsTable(f"{work}/table")
+    returns.create(tables.landed(spark, data_dir))
+    run_refresh(tables.stream(spark, data_dir, tables.FEED), returns, f"{work}/checkpoint")
+    return returns.read(spark)
+
+
 def stream_error_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the error topic per job instance and reason."""
     agg = reason_counts(unwrap_envelopes(tables.stream(spark, data_dir, tables.REJECTS)))

@@ -2,33 +2,22 @@
 
 Each monitor is a streaming aggregation in *update* mode with no watermark:
 no record is ever dropped as late, and every micro-batch emits only the keys
-it changed.  ``foreachBatch`` appends those rows, tagged with the batch id, to
-a log; a key's current value is its row from the latest batch.  Every so many
-batches the log is folded into a snapshot that holds each key once, and a new
-log begins, so readers never read more than a snapshot and the batches since.
-
-Writes are idempotent per batch id (a replayed batch writes rows with the same
-id and values, or the same snapshot again), so readers stay correct after a
-crash.  State lives in the query checkpoint; on a cluster the RocksDB state
+it changed, which ``current_rows`` keeps.  State lives in the query checkpoint; on a cluster the RocksDB state
 store keeps it off the JVM heap.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.fs import finished_folders, path_exists, remove_folder
 from navlake.functions.prices import usable_nav
 from navlake.functions.dates import parse_quote_date
 from navlake.operators.shape import to_table_rows
 from navlake.operators.validate import accepted_quotes
-
-#: Snapshots of a run that stay for readers which have begun to read them.
-KEPT_SNAPSHOTS = 10
+from navlake.streaming.current_rows import CurrentRows
 
 
 def run_monitor(
@@ -46,23 +35,8 @@ def run_monitor(
     batch upserts the table by key; with None the log is never folded, which
     suits rows that are written once and do not change.
     """
-    made: list[str] = []
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        last, paths = _stored(spark, out_path, before=batch_id)
-        if fold_every is None or batch_id - last < fold_every:
-            changed.write.mode("append").parquet(_log_path(out_path, last))
-            return
-        if paths:
-            changed = changed.unionByName(spark.read.schema(changed.schema).parquet(*paths))
-        made.append(f"{out_path}/snapshots/{batch_id}-{uuid.uuid4().hex[:12]}")
-        _latest(changed, keys).write.parquet(made[-1])
-        if len(made) > KEPT_SNAPSHOTS:
-            remove_folder(spark, made.pop(0))
-
-    w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    rows = CurrentRows(out_path, keys, fold_every)
+    w = agg.writeStream.outputMode("update").foreachBatch(rows.write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     q = w.start()
     if available_now:
@@ -74,28 +48,7 @@ def run_monitor(
 
 def read_current(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
     """Current row of every key that a monitor has written under ``out_path``."""
-    _, paths = _stored(spark, out_path)
-    return _latest(spark.read.parquet(*paths), keys).drop("batch_id")
-
-
-def _log_path(out_path: str, last: int) -> str:
-    """The log of the batches that follow batch ``last``."""
-    return f"{out_path}/log/{last + 1}"
-
-
-def _stored(spark: SparkSession, out_path: str, before: int | None = None) -> tuple[int, list[str]]:
-    """The last batch of the newest snapshot (-1 without one), and the folders that hold the current rows."""
-    snapshots = [(int(name.split("-")[0]), name) for name in finished_folders(spark, f"{out_path}/snapshots")]
-    last, name = max((s for s in snapshots if before is None or s[0] < before), default=(-1, None))
-    log = _log_path(out_path, last)
-    return last, [f"{out_path}/snapshots/{name}"] * (name is not None) + [log] * path_exists(spark, log)
-
-
-def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest batch that changed it."""
-    values = [c for c in log.columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return CurrentRows(out_path, keys).read(spark)
 
 
 def window_counts(classified: DataFrame, duration: str) -> DataFrame:

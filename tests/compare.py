@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("nav_feed", "nav_landed", "nav_rejects")
+TABLES = ("nav_feed", "nav_landed", "nav_rejects", "nav_trackers", "nav_runs", "nav_run_partitions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
