@@ -80,7 +80,7 @@ def learn_languages(documents: DataFrame, most_documents: int = 4_000, segments:
 
     At most about ``most_documents`` documents are used, an even sample by the
     hash of doc_id; each gives up to ``segments`` runs of words spread over its whole
-    text.  Two runs make a training sequence, so that switches occur.  Rows without
+    text.  A text that is shorter than a run fills it by repetition.  Two runs make a training sequence, so that switches occur.  Rows without
     text or language are left out.
     """
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
@@ -125,11 +125,11 @@ def _segments(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
         for block in word_blocks(batch.column("text"), lower=True, size=_BLOCK):
             features, found = word_features(block), []
             for k, (low, high) in enumerate(zip(block.first, block.first[1:])):
-                runs = (high - low) // _SEGMENT
+                runs = max((high - low) // _SEGMENT, int(high > low))
                 for run in np.unique(np.linspace(0, runs - 1, min(most, runs)).astype(int)) if runs else ():
-                    at = low + run * _SEGMENT
+                    at = np.resize(np.arange(low, high)[run * _SEGMENT :], _SEGMENT)
                     lang = batch.column("lang")[block.rows.start + k].as_py()
-                    found.append({"lang": lang, "features": features[at : at + _SEGMENT].tobytes()})
+                    found.append({"lang": lang, "features": features[at].tobytes()})
             yield pa.RecordBatch.from_pylist(found, pa.schema([("lang", pa.string()), ("features", pa.binary())]))
 
 

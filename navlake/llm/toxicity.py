@@ -141,12 +141,14 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_terms: int = 500) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) with a label in ``labels`` (doc_id, toxic 0 or 1).
 
     At most about ``most_documents`` labelled documents are used, an even sample
     by the hash of doc_id, with their whole texts.  Null labels are left out; of
     several labels the highest counts.  Without toxic documents all scores are low.
+    The lexicon takes every word, and beginning of words, that stands in one of 200 toxic documents or
+    more and far more often there than in clean ones.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic") > 0).cast("int").alias("toxic"))
     chosen = F.broadcast(even_sample(known.join(documents.select("doc_id"), "doc_id", "left_semi"), most_documents).checkpoint())
@@ -163,8 +165,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int
     odds = F.log((F.col("toxic") + 0.1) / (toxic + 1) * (clean + 1) / (F.col("clean") + 0.5))
     strong = use.where(F.col("toxic") >= max(4, toxic // 200)).withColumn("odds", odds).where("odds > 3")
     terms: dict[str, bool] = {}
-    for r in strong.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.desc(F.length("word")), "word", "begins").limit(most_terms).collect():
-        if not any(r.word.startswith(t) or t.startswith(r.word) for t in terms):
+    for r in strong.orderBy(F.desc(F.col("toxic") * F.col("odds")), F.desc(F.length("word")), "word", "begins").collect():
+        # A chosen beginning covers the words that it begins, and a longer chosen term is surer than its own beginning.
+        covered = any((begins and r.word.startswith(t)) or (r.begins and t.startswith(r.word)) for t, begins in terms.items())
+        if not covered and r.word not in terms:
             terms[r.word] = r.begins
     near = words.where("clean > 0").select("word").mapInArrow(_near_words(Lexicon(terms)), "word string")
     lexicon = Lexicon(terms, frozenset(r.word for r in near.collect()))

@@ -47,7 +47,7 @@ def judged_pages(
     with more than ``most_kinds`` different values becomes a wildcard, in the
     first ``levels`` segments; deeper segments are wildcards throughout.  A template
     is blocked when (blocked + prior / 2) / (labelled + prior) reaches ``purity``;
-    one without labels is allowed.  Null and malformed addresses have an empty
+    one without labels is allowed, whatever its siblings are.  Null and malformed addresses have an empty
     host and path and form a template of their own.  Repeated rows stay; other
     columns are ignored.
     """
@@ -90,12 +90,13 @@ def _family() -> Column:
 def _rejected(branches: DataFrame, purity: float, prior: float) -> DataFrame:
     """(host, template, rejected) of templates to block.
 
-    A branch joins its family unless its blocked share lies more than two standard errors from the family's.
+    A branch with labelled pages joins its family unless its blocked share lies more than two standard errors from the family's.
     """
+    branches = branches.where("labelled > 0")
     pooled = branches.groupBy("host", "family").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
     rate = (F.col("b") + 1) / (F.col("n") + 2)
-    error = F.sqrt(rate * (1 - rate) / F.greatest("labelled", F.lit(1)))
-    differs = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - rate) > 2 * error)
+    error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
+    differs = F.abs(F.col("blocked") / F.col("labelled") - rate) > 2 * error
     # Branches alone in their family equal it, up to the smoothing of its rate.
     placed = branches.join(pooled, ["host", "family"]).withColumn("group", F.when(differs, F.col("template")))
     merged = placed.groupBy("host", "family", "group").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"))

@@ -6,9 +6,19 @@ import re
 from navlake.llm.decontamination import benchmark_leaks, without_leaks
 
 
-def _shingles(text):
-    words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def _words(text):
+    return re.findall(r"\w+", (text or "").lower())
+
+
+def _runs(text, size):
+    words = _words(text)
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if size else set()
+
+
+def _shared(item, text):
+    """Shingles of an item, or its whole run if it is short, and how many of them the text has."""
+    size = min(5, len(_words(item)))
+    return len(_runs(item, size)), len(_runs(item, size) & _runs(text, size))
 
 
 def test_matches_a_direct_comparison(spark):
@@ -27,11 +37,9 @@ def test_matches_a_direct_comparison(spark):
             parts += [", ".join(words).upper(), word()]
         docs.append((i, "\n".join(parts)))
     docs.append(docs[-1])
-    expected = {
-        (d, i, len(_shingles(q)), len(_shingles(q) & _shingles(t)))
-        for d, t in docs for i, q in items
-        if _shingles(q) and 100 * len(_shingles(q) & _shingles(t)) >= 80 * len(_shingles(q))
-    }
+    expected = {(d, i, *_shared(q, t)) for d, t in docs for i, q in items}
+    expected = {x for x in expected if x[2] and 100 * x[3] >= 80 * x[2]}
+    assert {n for *_, n, _ in expected} >= {1, 2, 10}
     documents = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = [tuple(r) for r in benchmark_leaks(documents, benchmark).collect()]
@@ -41,3 +49,10 @@ def test_matches_a_direct_comparison(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, *_ in expected}
     assert benchmark_leaks(documents.limit(0), benchmark).collect() == []
     assert benchmark_leaks(documents, benchmark.limit(0)).collect() == []
+
+
+def test_clean_texts_stay_beside_a_leak_with_the_same_id(spark):
+    leak, clean = "one two three four five six", "a text without any leak in it"
+    documents = spark.createDataFrame([(None, leak), (None, clean), (1, leak), (1, clean), (1, None)], "doc_id long, text string")
+    kept = without_leaks(documents, spark.createDataFrame([(7, leak)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, clean), (1, clean), (1, None)], key=str)

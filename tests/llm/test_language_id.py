@@ -39,6 +39,14 @@ def test_held_out_documents_and_switches(spark, data_root):
     assert spans[0].lang == "en" and spans[-1].lang == "de" and any(27 <= s.word <= 33 for s in spans)
 
 
+def test_learns_a_language_of_short_texts_only(spark):
+    long = [(k, "the river runs past the old stone house and then on to the sea " * 2, "en") for k in range(60)]
+    short = [(100 + k, f"stara kuća {'uz reku' if k % 2 else 'kraj mora'}", "sr") for k in range(60)]
+    docs = spark.createDataFrame(long + short, "doc_id long, text string, lang string")
+    got = document_languages(docs, learn_languages(docs)).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_odd_tables(spark):
     texts = [None, "", "12 34 !", "€ — …", "Ж", "a", "word " * 50_000]
     docs = spark.createDataFrame([(None, t, "en", 0) for t in texts], "doc_id long, text string, lang string, score int")

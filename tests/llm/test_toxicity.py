@@ -49,6 +49,17 @@ def test_held_out_documents(spark, data_root):
     assert hit[rows.toxic == 1].mean() > 0.8
 
 
+def test_a_short_term_is_learned_beside_a_longer_one(spark):
+    """Texts with made-up terms of abuse, of which one is the beginning of the other."""
+    rng = random.Random(8)
+    plain = lambda: " ".join(rng.choice(["river", "stone", "window", "paper", "garden", "letter"]) for _ in range(20))
+    kinds = ["grum"] * 60 + ["grumbozo"] * 90 + [""] * 300
+    rows = [(k, f"{plain()} {term} {plain()}", int(bool(term))) for k, term in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs, learn_toxicity(docs, docs)).collect()}
+    assert min(s for k, s in scores.items() if k < 150) > 0.7 > 0.3 > max(s for k, s in scores.items() if k >= 150)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "word", 3)], "doc_id long, text string, toxic int")
     model = learn_toxicity(docs, docs.limit(0))

@@ -37,5 +37,5 @@ def test_templates_follow_their_labelled_pages(spark):
     few = ["http://few.net/x/1", "http://few.net/x/2"]
     got = {u: v[3] for u, v in _judge(spark, bad + mixed + unknown + few + slugs).items()}
     assert {got[u] for u in bad + few} == {"block"} and {got[u] for u in mixed} == {"allow"}
-    assert [got[u] for u in unknown] == ["block", "allow", "allow"]
+    assert [got[u] for u in unknown] == ["allow", "allow", "allow"]
     assert {got[u] for u in slugs} == {"allow"}
