@@ -35,7 +35,9 @@ def scheme_documents(table: DataFrame) -> DataFrame:
 
 
 def category_pipeline(num_features: int = 1 << 16) -> Pipeline:
-    """Words and word pairs of name and type, TF-IDF weighted, multinomial naive Bayes.
+    """Words and word pairs of name and type, TF-IDF weighted, complement naive Bayes.
+
+    Complement naive Bayes learns a category from the schemes outside it, which suits categories of very different sizes.
 
     Expects ``text`` and a numeric ``label_idx``.
     """
@@ -47,7 +49,7 @@ def category_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tf_pairs = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features)
     both = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial", smoothing=0.1)
+    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="complement", smoothing=0.1)
     return Pipeline(stages=[tok, bigrams, tf_words, tf_pairs, both, idf, nb])
 
 

@@ -24,6 +24,15 @@ def test_category_fill_predicts_training_labels(spark, small_dir):
     assert {r.predicted_category for r in rows} <= train_labels
 
 
+def test_category_fill_is_mostly_right(spark, data_root):
+    t = tables.landed(spark, f"{data_root}/sf0.1")
+    labels = scheme_labels(t)
+    learned = labels.where(F.col("Scheme_Code") % 5 != 0).select("label").distinct()
+    held = labels.where(F.col("Scheme_Code") % 5 == 0).join(learned, "label", "left_semi")
+    rows = fill_categories(t).join(held, "Scheme_Code").collect()
+    assert len(rows) == held.count() and sum(r.predicted_category == r.label for r in rows) >= 0.8 * len(rows)
+
+
 def test_anomaly_flags_a_planted_jump(spark):
     # Made-up history: a scheme moving 0.1% a day, then two new quotes.
     start = dt.date(2023, 1, 2)
