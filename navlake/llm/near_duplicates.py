@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.llm.batches import small_batches
 from navlake.llm.joining import join_facts, ordered_id, plain_id
 from navlake.llm.words import Words, mix, prefix_sums, span_hash, word_blocks
 from navlake.operators.components import connected_components
@@ -74,6 +75,11 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
 
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, print, n, smallest) of every row: its keys, the size of its set and the smallest id of its group."""
+    with small_batches(documents.sparkSession):  # all work on texts ends in here
+        return _found_groups(documents, words, percent)
+
+
+def _found_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     texts = documents.select(ordered_id().alias("id"), F.xxhash64("text").alias("print"), "text")
     schema = "id long, print long, n int, set_id long, bits array<long>"
     sets = texts.mapInArrow(lambda batches: _describe(batches, words), schema).checkpoint()
