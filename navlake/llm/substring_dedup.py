@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.llm.batches import small_batches
 from navlake.llm.joining import join_facts, ordered_id, plain_id
 from navlake.llm.words import Words, prefix_sums, span_hash, word_blocks, word_count
 
@@ -43,6 +44,11 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     ``print`` are the keys of ``_keyed``.  Words and windows are compared by
     64-bit hashes.
     """
+    with small_batches(documents.sparkSession):  # the result is complete when this ends
+        return _found_passages(documents, window)
+
+
+def _found_passages(documents: DataFrame, window: int) -> DataFrame:
     period = cover_period(window)
     copies = _whole_copies(documents, window)
     texts = join_facts(_keyed(documents).select("id", "print", "text"), copies, ["id", "print"], "left_anti")
