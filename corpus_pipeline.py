@@ -18,28 +18,38 @@ from navlake.tables import table_path
 from navlake.workspace import fresh_dir
 
 
+def _whole_texts(spark: SparkSession) -> None:
+    """Let the session send Python workers a thousand texts at a time: they are large rows, and the usual ten thousand need large executors."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the learned rules reject."""
+    _whole_texts(spark)
     return kept_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _whole_texts(spark)
     return one_of_each_group(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of fifty words that an earlier document holds."""
+    _whole_texts(spark)
     return without_repeats(docs)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    _whole_texts(spark)
     return without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample the documents so that sources reach their target weights."""
+    _whole_texts(spark)
     return mixed_documents(docs)
 
 
