@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from navlake import tables
 from navlake.functions.prices import usable_nav
 from navlake.operators import timeseries as ts
+from navlake.operators.peers import benchmark_fits, equal_weight_index, quartile_moves
 from navlake.operators.similar_series import correlated_schemes
 
 
@@ -140,14 +141,17 @@ def category_daily_median_return(spark: SparkSession, data_dir: str) -> DataFram
 
 def category_equal_weight_index(spark: SparkSession, data_dir: str, base: float = 100.0) -> DataFrame:
     """Equal-weighted index per category, chained from mean daily returns."""
-    r = ts.categorised_returns(tables.landed(spark, data_dir))
-    daily = r.groupBy("Scheme_Category", "Date").agg(
-        F.count(F.lit(1)).alias("schemes"), F.avg("ret").alias("mean_ret")
-    )
-    # A category has one row per market day: the running product is a
-    # running sum of logs over a few thousand rows per category.
-    w = Window.partitionBy("Scheme_Category").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("index_value", F.lit(base) * F.exp(F.sum(F.log1p("mean_ret")).over(w)))
+    return equal_weight_index(tables.landed(spark, data_dir), base)
+
+
+def scheme_benchmark_fit(spark: SparkSession, data_dir: str, least_returns: int = 20) -> DataFrame:
+    """How strongly each scheme follows its category's index, what it earned beyond that, and how far it strays."""
+    return benchmark_fits(tables.landed(spark, data_dir), least_returns)
+
+
+def category_rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How schemes move between quartiles of their category's returns from one quarter to the next."""
+    return quartile_moves(tables.landed(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -337,3 +341,42 @@ FROM ret a JOIN ret b ON a.Date = b.Date AND a.prev_date = b.prev_date AND a.Sch
 JOIN c ca ON ca.Scheme_Code = a.Scheme_Code JOIN c cb ON cb.Scheme_Code = b.Scheme_Code AND ca.category = cb.category
 GROUP BY ALL
 HAVING count(*) >= 20 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) AND corr(a.ret, b.ret) >= 0.99"""
+
+_USUAL_CATEGORY = r""",
+uc AS (
+  SELECT Scheme_Code, first(Scheme_Category ORDER BY n DESC, Scheme_Category) AS category
+  FROM (SELECT Scheme_Code, Scheme_Category, count(*) AS n FROM nav_landed WHERE Scheme_Category IS NOT NULL GROUP BY ALL)
+  GROUP BY Scheme_Code
+)"""
+
+CATEGORY_RANK_PERSISTENCE_SQL = "WITH " + _USABLE_DAILY + _USUAL_CATEGORY + r""",
+e AS (SELECT Scheme_Code, CAST(date_trunc('quarter', Date) AS DATE) AS q, arg_max(nav, Date) AS nav FROM d GROUP BY ALL),
+qr AS (SELECT b.Scheme_Code, b.q, b.nav / a.nav - 1 AS ret FROM e a JOIN e b ON a.Scheme_Code = b.Scheme_Code AND b.q = a.q + INTERVAL 3 MONTH),
+k AS (
+  SELECT uc.category, qr.q, qr.Scheme_Code,
+         1 + (4 * (row_number() OVER (PARTITION BY uc.category, qr.q ORDER BY qr.ret DESC, qr.Scheme_Code) - 1))
+             // count(*) OVER (PARTITION BY uc.category, qr.q) AS quartile
+  FROM qr JOIN uc USING (Scheme_Code)
+)
+SELECT a.category AS Scheme_Category, a.q AS quarter_start, a.quartile, b.quartile AS next_quartile, count(*) AS schemes
+FROM k a LEFT JOIN k b ON a.Scheme_Code = b.Scheme_Code AND b.q = a.q + INTERVAL 3 MONTH
+WHERE a.q < (SELECT max(q) FROM qr)
+GROUP BY ALL"""
+
+SCHEME_BENCHMARK_FIT_SQL = "WITH " + _RETURNS + _USUAL_CATEGORY + r""",
+m AS (SELECT Scheme_Category, Date, avg(ret) AS mean_ret FROM cret GROUP BY ALL),
+i AS (SELECT Scheme_Category, Date, 100 * exp(sum(ln(1 + mean_ret)) OVER (PARTITION BY Scheme_Category ORDER BY Date)) AS level FROM m),
+p1 AS (
+  SELECT ret.*, uc.category, coalesce(i.level, 100) AS level
+  FROM ret JOIN uc USING (Scheme_Code) ASOF LEFT JOIN i ON i.Scheme_Category = uc.category AND ret.Date >= i.Date
+),
+p AS (
+  SELECT p1.Scheme_Code, p1.category, p1.ret, p1.level / coalesce(i.level, 100) - 1 AS peer
+  FROM p1 ASOF LEFT JOIN i ON i.Scheme_Category = p1.category AND p1.prev_date >= i.Date
+)
+SELECT Scheme_Code, category AS Scheme_Category, count(*) AS returns,
+       CASE WHEN min(peer) < max(peer) THEN round(regr_slope(ret, peer), 9) END AS beta,
+       CASE WHEN min(peer) < max(peer) THEN round(regr_intercept(ret, peer), 9) END AS alpha,
+       CASE WHEN min(peer) < max(peer) AND min(ret) < max(ret) THEN round(corr(ret, peer) ** 2, 9) END AS r_squared,
+       round(stddev_samp(ret - peer), 9) AS tracking_error
+FROM p GROUP BY ALL HAVING count(*) >= 20"""

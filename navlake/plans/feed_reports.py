@@ -19,6 +19,7 @@ from navlake.functions.decode import decode_utf8
 from navlake.functions.names import sanitize_name_col
 from navlake.functions.prices import usable_nav
 from navlake.operators.dead_letter import error_records
+from navlake.operators.restatements import restated_valuations
 from navlake.operators.validate import accepted_quotes, classify_records, quote_objects, rejected_records
 from navlake.operators.timeseries import daily_nav
 from navlake.schemas import DEFAULT_SOURCE_TAG, METADATA_KEYS, QUOTE_KEYS, ROOT_KEYS, BODY_KEYS
@@ -257,6 +258,14 @@ def nav_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def valuation_restatements(spark: SparkSession, data_dir: str, first_date: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Evenings on which a scheme's newest known NAV was not the one that late or revised quotes give today."""
+    arrival = ("timestamp", "partition", "offset")
+    quotes = accepted_quotes(classify_records(tables.feed(spark, data_dir)), id_columns=arrival)
+    dated = quotes.select("Scheme_Code", parse_quote_date("Date").alias("Date"), usable_nav("Net_Asset_Value").alias("nav"), *arrival, "pos")
+    return restated_valuations(dated.where("Scheme_Code != 0 AND Date IS NOT NULL AND nav IS NOT NULL"), first_date)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports
 # above that need no JSON parsing.
 FEED_KEY_SKEW_REPORT_SQL = r"""

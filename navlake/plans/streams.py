@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from navlake import tables
 from navlake.functions.dates import utc_micros
 from navlake.operators.dead_letter import error_records, unwrap_envelopes
+from navlake.operators.republish import feed_messages
+from navlake.operators.salvage import salvaged_quotes
 from navlake.operators.validate import classify_records, rejected_records
 from navlake.plans.error_reports import DEFAULT_EXTRA_QUOTE_KEYS, reason_counts, replayable_quotes
 from navlake.plans.feed_reports import DAILY_CUTOVER, late_quotes
-from navlake.schemas import DEFAULT_SOURCE_TAG, ERROR_TOPIC, RECORD_SCHEMA
+from navlake.schemas import DEFAULT_SOURCE_TAG, ERROR_TOPIC, INPUT_TOPIC, RECORD_SCHEMA, TABLE_COLUMNS
 from navlake.sinks.error_topic import write_error_records
+from navlake.sinks.feed_topic import read_messages, write_messages
 from navlake.sinks.nav_table import append_partitioned, attach_table
 from navlake.sources.table import read_nav_table
 from navlake.streaming import monitors
@@ -119,6 +122,27 @@ def dead_letter_replay(
     return read_nav_table(spark, f"{work}/table")
 
 
+def reject_quote_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good quotes of rejected messages, appended to a NAV table; each with its place in the error topic."""
+    rows = salvaged_quotes(unwrap_envelopes(tables.rejects(spark, data_dir))).checkpoint()
+    append_partitioned(rows.select(*TABLE_COLUMNS), f"{fresh_dir(spark, 'salvage')}/table")
+    return rows
+
+
+def nav_topic_republish(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = INPUT_TOPIC,
+    time: str = "2024-07-01T00:00:00.000",
+    source: str = "nav-republish",
+    quotes_per_message: int = 12,
+) -> DataFrame:
+    """The stored table as messages of the input topic, written to its offline copy and read back."""
+    path = f"{fresh_dir(spark, 'republish')}/topics"
+    write_messages(feed_messages(tables.landed(spark, data_dir), time, source, quotes_per_message, topic), path)
+    return read_messages(spark, path)
+
+
 def _run_monitor(spark: SparkSession, name: str, agg: DataFrame, keys: Sequence[str], fold_every: int | None = 100) -> DataFrame:
     work = fresh_dir(spark, name)
     monitors.run_monitor(agg, f"{work}/current", f"{work}/checkpoint", keys, fold_every)
