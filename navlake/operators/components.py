@@ -6,6 +6,9 @@ neighbours are.  The links shrink to one star per component in a number of
 rounds that grows with the logarithm of the longest chain, so long chains need
 few rounds.  Every round is written to the shared checkpoint folder: lineage
 stays one round deep and a lost executor only costs the current round.
+
+A node may hold a large share of all links.  Its links are dealt into parts by their other end, and
+what it sees is sent to each of its parts, so that no task gets all of them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Parts into which the links of one node are dealt.
+_PARTS = 1024
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node named in ``links``, whose rows join ``left`` and ``right``.
@@ -36,20 +42,25 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
 
 
+def _least_seen(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links with their parts, and (node, part, least): each node's smallest neighbour for every part it has."""
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(_PARTS)).cast("int"))
+    parts = dealt.groupBy("node", "part").agg(F.min("other").alias("least"))
+    seen = parts.groupBy("node").agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
+    return dealt, seen.select("node", F.explode("parts").alias("part"), "least")
+
+
 def _pull_larger(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node it sees; every result row points downwards."""
-    both = edges.union(edges.select("other", "node"))
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return (
-        both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-    )
+    both, least = _least_seen(edges.union(edges.select("other", "node")))
+    return both.where("other > node").join(least, ["node", "part"]).select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
 
 
 def _pull_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    moved = edges.join(least, "node").where("other != least").select(F.col("other").alias("node"), "least")
-    return moved.union(least).withColumnRenamed("least", "other")
+    dealt, least = _least_seen(edges)
+    moved = dealt.join(least, ["node", "part"]).where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return moved.union(least.select("node", F.col("least").alias("other")))
 
 
 def min_label_components(edges: DataFrame, node: str, link: str) -> DataFrame:
