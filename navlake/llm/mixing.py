@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from navlake.llm.words import word_count
 
-#: Parts of the random order in which a source's documents are summed before any are sorted.
+#: Parts of the random order in which a source's documents are summed before any are sorted, and parts of each part.
 _PARTS = 4096
 
 
@@ -30,6 +30,19 @@ def fill_targets(sizes: list[float], weights: list[float], total: float, most_pa
     return [targets[k] for k in range(len(sizes))]
 
 
+def _end(sums: DataFrame, part: str) -> DataFrame:
+    """(source, part, missing): the part in which a source has all its ``missing`` words, and those still missing where it begins."""
+    up_to = Window.partitionBy("source").orderBy(part).rowsBetween(Window.unboundedPreceding, 0)
+    left = sums.select("source", part, (F.col("missing") - F.sum("words").over(up_to) + F.col("words")).alias("missing"))
+    return left.where("missing > 0").groupBy("source").agg(F.max_by(F.struct(part, "missing"), part).alias("end")).select("source", "end.*")
+
+
+def _of_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row for each source, null included."""
+    named = sources.withColumnRenamed("source", "s")
+    return rows.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("s")), how).drop("s")
+
+
 def mix_plan(
     documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most_passes: float = 2.0, seed: int = 7
 ) -> DataFrame:
@@ -52,8 +65,10 @@ def mix_plan(
         word_count()("text").alias("size"),
         order.alias("order"),
         F.pmod(order, F.lit(_PARTS)).cast("int").alias("part"),
+        F.pmod(F.shiftright(order, 32), F.lit(_PARTS)).cast("int").alias("inner_part"),
     )
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words")).checkpoint()
+    keys = rows.select("source", "part", "inner_part", "size").checkpoint()
+    parts = keys.groupBy("source", "part").agg(F.sum("size").alias("words")).checkpoint()
     sources = sorted(parts.groupBy("source").agg(F.sum("words")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in sources]
     cycle = [weights[k % len(weights)] for k in range(len(sizes))]
@@ -61,21 +76,16 @@ def mix_plan(
     table = [(r[0], r[1], t, int(t // r[1]) if r[1] else 0) for r, t in zip(sources, targets)]
     goals = documents.sparkSession.createDataFrame(table, "source string, source_size long, target double, whole int")
 
-    # The part of the order in which the fraction of each source ends, and the words still to take there.
-    up_to = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    fraction = F.col("target") - F.col("whole") * F.col("source_size")
-    ends = (
-        parts.join(F.broadcast(goals.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("missing", fraction - (F.sum("words").over(up_to) - F.col("words")))
-        .where("missing > 0")
-        .groupBy("source")
-        .agg(F.max_by(F.struct("part", "missing"), "part").alias("end"))
-        .select(F.col("source").alias("e"), F.col("end.part").alias("end"), "end.missing")
-    )
-    goals = goals.join(ends, F.col("source").eqNullSafe(F.col("e")), "left").drop("e")
-    placed = rows.join(F.broadcast(goals.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    at_end = F.col("part") == F.coalesce("end", F.lit(-1))
-    clear = placed.where(~at_end).withColumn("extra", F.coalesce(F.col("part") < F.col("end"), F.lit(False)))
+    # The fraction of a source ends in one part of the order, and there in one inner part; only the documents of that are sorted.
+    fractions = goals.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("missing"))
+    outer = _end(_of_source(parts, fractions), "part").withColumnRenamed("part", "end").checkpoint()
+    within = _of_source(keys, outer).where(F.col("part") == F.col("end"))
+    inner = _end(within.groupBy("source", "inner_part", "missing").agg(F.sum("size").alias("words")), "inner_part")
+    ends = _of_source(outer.drop("missing"), inner.withColumnRenamed("inner_part", "inner_end"))
+    placed = _of_source(_of_source(rows, goals), ends, "left")
+    place, end = F.struct("part", "inner_part"), F.struct(F.col("end").alias("part"), F.col("inner_end").alias("inner_part"))
+    at_end = F.col("end").isNotNull() & (place == end)
+    clear = placed.where(~at_end).withColumn("extra", F.col("end").isNotNull() & (place < end))
     before = Window.partitionBy("source").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
     filled = F.sum("size").over(before) - F.col("size") / 2
     last = placed.where(at_end).withColumn("extra", filled <= F.col("missing"))

@@ -90,7 +90,7 @@ def _found_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     links = _links(texts, unique, words, percent).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     labelled = unique.select("set_id", "id").join(groups, "set_id", "left")
-    smallest = labelled.groupBy(F.coalesce("component", "set_id").alias("component")).agg(F.min("id").alias("smallest"))
+    smallest = labelled.groupBy(F.coalesce("component", "set_id").alias("component")).agg(F.min("id").alias("smallest")).checkpoint()
     labels = (
         labelled.select("set_id", F.coalesce("component", "set_id").alias("component"))
         .join(smallest, "component")
@@ -116,10 +116,10 @@ def _links(texts: DataFrame, unique: DataFrame, words: int, percent: int) -> Dat
     """Links (a, b) between different sets, enough to connect all sets that belong together."""
     clusters = _clusters(texts, unique, words, percent)
     members = clusters.join(unique.select("set_id", "n"), "set_id").checkpoint()
-    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")).checkpoint()
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     tiles = (
-        members.join(members.groupBy("cluster").agg(blocks), "cluster")
+        members.join(blocks, "cluster")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("t", F.struct("cluster", F.least("block", "other"), F.greatest("block", "other")))

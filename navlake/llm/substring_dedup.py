@@ -87,7 +87,7 @@ def _whole_copies(documents: DataFrame, window: int) -> DataFrame:
     sizes = _keyed(documents).select("id", "print", word_count()("text").cast("int").alias("n")).where(F.col("n") >= window)
     sizes = sizes.checkpoint()
     firsts = sizes.groupBy("print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = sizes.join(firsts.select("print", "first").checkpoint(), "print").where("first < id")
+    later = join_facts(sizes, firsts.select("print", "first").checkpoint(), ["print"], "inner").where("first < id")
     return later.select("id", "print", F.array(F.lit(0), "n").alias("ranges")).distinct().checkpoint()
 
 
