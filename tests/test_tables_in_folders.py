@@ -25,3 +25,7 @@ def _same_rows(spark, both_ways, query):
 
 def test_throughput_of_a_feed_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.feed_throughput_windows)
+
+
+def test_reasons_of_an_error_topic_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.stream_error_reason_counts)
