@@ -29,3 +29,7 @@ def test_throughput_of_a_feed_in_several_files(spark, both_ways):
 
 def test_reasons_of_an_error_topic_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.stream_error_reason_counts)
+
+
+def test_family_days_of_a_feed_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.stream_family_day_counts)
