@@ -33,3 +33,7 @@ def test_reasons_of_an_error_topic_in_several_files(spark, both_ways):
 
 def test_family_days_of_a_feed_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.stream_family_day_counts)
+
+
+def test_latest_navs_of_a_feed_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.stream_latest_nav_state)
