@@ -37,3 +37,7 @@ def test_family_days_of_a_feed_in_several_files(spark, both_ways):
 
 def test_latest_navs_of_a_feed_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.stream_latest_nav_state)
+
+
+def test_distinct_quotes_of_a_feed_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.stream_quote_dedup)
