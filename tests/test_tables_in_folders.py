@@ -41,3 +41,7 @@ def test_latest_navs_of_a_feed_in_several_files(spark, both_ways):
 
 def test_distinct_quotes_of_a_feed_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.stream_quote_dedup)
+
+
+def test_reject_rates_of_a_feed_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.stream_reject_rate_windows)
