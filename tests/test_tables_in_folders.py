@@ -45,3 +45,7 @@ def test_distinct_quotes_of_a_feed_in_several_files(spark, both_ways):
 
 def test_reject_rates_of_a_feed_in_several_files(spark, both_ways):
     _same_rows(spark, both_ways, streams.stream_reject_rate_windows)
+
+
+def test_ingest_of_a_feed_in_several_files(spark, both_ways):
+    _same_rows(spark, both_ways, streams.nav_stream_ingest)
