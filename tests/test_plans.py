@@ -6,7 +6,7 @@ import tempfile
 
 from navlake import tables
 from navlake.operators.validate import accepted_quotes, classify_records, rejected_records
-from navlake.plans import table_reports
+from navlake.plans import analytics, table_reports
 from navlake.sinks.nav_table import append_partitioned
 from navlake.sources.table import read_nav_table
 
@@ -26,6 +26,11 @@ def test_validation_runs_no_python(spark, small_dir):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_only_quotes_are_sorted_to_fill_a_calendar(spark, small_dir):
+    above, fill, below = _plan(analytics.nav_asof_calendar(spark, small_dir)).partition("Generate")
+    assert fill and "Sort" in below and "Sort" not in above and "Window" not in above
+
+
 def test_lookup_prunes_partitions(spark, small_dir):
     path = tempfile.mkdtemp(prefix="navlake-layout-") + "/t"
     append_partitioned(tables.landed(spark, small_dir), path)
