@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from navlake.operators.similar_series import correlated_schemes, period_keys
+from navlake.operators.similar_series import correlated_schemes, likely_pairs, period_keys
 from navlake.operators.timeseries import daily_returns
 from navlake.plans.analytics import SCHEME_RETURN_CORRELATION_SQL, scheme_return_correlation
 from tests.compare import duck
@@ -28,4 +28,5 @@ def test_unlike_schemes_seldom_meet(spark):
     keys = period_keys(daily_returns(table))
     meetings = keys.groupBy("period", "key", "bits").agg((F.count("*") * (F.count("*") - 1) / 2).alias("pairs"))
     assert meetings.agg(F.sum("pairs")).first()[0] < 0.05 * 100 * 99 / 2
+    assert likely_pairs(keys.withColumn("Scheme_Category", F.lit("Index"))).count() < 0.005 * 100 * 99 / 2
     assert correlated_schemes(table).count() == 0
