@@ -1,10 +1,12 @@
 """The table's many small files are cheap to write and to read."""
 
 import glob
+import re
 
 from pyspark.sql import functions as F
 
 from navlake import tables
+from navlake.plans.streams import nav_table_register
 from navlake.sinks.nav_table import append_partitioned, cluster_by_partition
 from navlake.sources.table import read_whole_table
 
@@ -22,3 +24,10 @@ def test_whole_table_is_written_without_side_files_and_read_in_few_tasks(spark,
     table = read_whole_table(spark, f"{tmp_path}/t")
     assert table.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert table.count() == landed.count()
+
+
+def test_named_table_is_read_in_few_tasks_and_still_pruned(spark, small_dir):
+    table = nav_table_register(spark, small_dir)
+    assert table.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = spark._jvm.PythonSQLUtils.explainString(table.where("Year = 2023")._jdf.queryExecution(), "formatted")
+    assert "Year" in re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
