@@ -1,13 +1,18 @@
 """The table's many small files are cheap to write and to read."""
 
 import glob
+import os
 import re
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.plans.streams import nav_table_register
 from navlake.sinks.nav_table import append_partitioned, cluster_by_partition
+from navlake.sinks.small_files import write_partitioned
 from navlake.sources.table import read_whole_table
 
 
@@ -31,3 +36,27 @@ def test_named_table_is_read_in_few_tasks_and_still_pruned(spark, small_dir):
     assert table.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     plan = spark._jvm.PythonSQLUtils.explainString(table.where("Year = 2023")._jdf.queryExecution(), "formatted")
     assert "Year" in re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+
+
+def _folders(path) -> set[str]:
+    return {os.path.relpath(os.path.dirname(f), path) for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+
+
+def test_tasks_write_small_files_with_arrow_into_the_folders_that_spark_names(spark, tmp_path):
+    # Family names made up for the test.
+    families = ["A/B: c=d", "50% #1 'x' \"y\"", "Ünï *?", "{a}[b]^\\", "tab\there", "", None]
+    rows = spark.createDataFrame([(i, f, 2024, None if i == 2 else 7, i) for i, f in enumerate(families * 2)], "n int, f string, y int, m int, d int")
+    rows.repartition(1).write.partitionBy("f", "y", "m", "d").parquet(f"{tmp_path}/spark")
+    write_partitioned(rows.repartition(3, "f"), f"{tmp_path}/t", ["f", "y", "m", "d"])
+    assert _folders(f"{tmp_path}/t") == _folders(f"{tmp_path}/spark")
+    files = glob.glob(f"{tmp_path}/t/**/*.parquet", recursive=True)
+    assert len(files) == 14 and all("parquet-cpp" in pq.read_metadata(f).created_by for f in files)
+    read = spark.read.schema(rows.schema)
+    assert sorted(map(str, read.parquet(f"{tmp_path}/t").collect())) == sorted(map(str, read.parquet(f"{tmp_path}/spark").collect()))
+
+
+def test_a_failed_write_leaves_no_file(spark, tmp_path):
+    rows = spark.range(100).select("id", F.when(F.col("id") == 99, F.raise_error("stop")).otherwise("a").alias("k"))
+    with pytest.raises(PySparkException):
+        write_partitioned(rows, f"{tmp_path}/t", ["k"])
+    assert os.listdir(f"{tmp_path}/t") == []
