@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.plans.streams import nav_table_register
-from navlake.sinks.nav_table import append_partitioned, cluster_by_partition
+from navlake.schemas import PARTITION_COLUMNS, TABLE_COLUMNS
+from navlake.sinks.nav_table import append_partitioned, append_to_table, cluster_by_partition
 from navlake.sinks.small_files import write_partitioned
 from navlake.sources.table import read_whole_table
 
@@ -60,3 +61,14 @@ def test_a_failed_write_leaves_no_file(spark, tmp_path):
     with pytest.raises(PySparkException):
         write_partitioned(rows, f"{tmp_path}/t", ["k"])
     assert os.listdir(f"{tmp_path}/t") == []
+
+
+def test_named_table_takes_further_appends_in_the_same_way(spark, small_dir, tmp_path):
+    landed = tables.landed(spark, small_dir)
+    for part in (landed.where("Year = 2023"), landed.where("Year IS NULL OR Year <> 2023"), landed):
+        append_to_table(part, "nav_appended", f"{tmp_path}/t")
+    stored, twice = spark.table("nav_appended").select(*TABLE_COLUMNS), landed.replace("", None, ["Mutual_Fund_Family"])
+    assert stored.exceptAll(twice.unionAll(twice)).isEmpty() and stored.count() == 2 * landed.count()
+    assert spark.sql("SHOW PARTITIONS nav_appended").count() == twice.select(*PARTITION_COLUMNS).distinct().count()
+    files = glob.glob(f"{tmp_path}/t/*=*/**/*.parquet", recursive=True)
+    assert all("parquet-cpp" in pq.read_metadata(f).created_by for f in files)
