@@ -72,3 +72,8 @@ def test_named_table_takes_further_appends_in_the_same_way(spark, small_dir, tmp
     assert spark.sql("SHOW PARTITIONS nav_appended").count() == twice.select(*PARTITION_COLUMNS).distinct().count()
     files = glob.glob(f"{tmp_path}/t/*=*/**/*.parquet", recursive=True)
     assert all("parquet-cpp" in pq.read_metadata(f).created_by for f in files)
+
+
+def test_named_table_is_listed_in_few_tasks(spark, small_dir):
+    conf = nav_table_register(spark, small_dir).sparkSession.conf
+    assert conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == conf.get("spark.sql.shuffle.partitions")
