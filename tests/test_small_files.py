@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.plans.streams import nav_table_register
-from navlake.schemas import PARTITION_COLUMNS, TABLE_COLUMNS
+from navlake.schemas import PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
 from navlake.sinks.nav_table import append_partitioned, append_to_table, cluster_by_partition
 from navlake.sinks.small_files import write_partitioned
-from navlake.sources.table import read_whole_table
+from navlake.sources.table import read_nav_table, read_whole_table
 
 
 def test_days_of_a_month_are_written_by_one_task(spark, small_dir):
@@ -32,6 +32,19 @@ def test_whole_table_is_written_without_side_files_and_read_in_few_tasks(spark,
     assert table.count() == landed.count()
 
 
+def test_whole_table_is_read_without_discovery_of_its_partitions_and_still_pruned(spark, tmp_path):
+    # Family names made up for the test.
+    families = ["A/B: c=d +e", "50% #1 'x' \"y\" %41", "Ünï *?", "{a}[b]^\\", " b ", "", None]
+    rows = spark.createDataFrame([(i, f, 2024, None if i == 2 else 7, i) for i, f in enumerate(families)], "Scheme_Code int, Mutual_Fund_Family string, Year int, Month int, Day int")
+    rows = rows.select(*[c if c in rows.columns else F.lit(None).cast(TABLE_SCHEMA[c].dataType).alias(c) for c in TABLE_COLUMNS])
+    append_partitioned(rows, f"{tmp_path}/t %41=1")
+    table = read_whole_table(spark, f"{tmp_path}/t %41=1")
+    assert sorted(map(str, table.collect())) == sorted(map(str, read_nav_table(spark, f"{tmp_path}/t %41=1").collect()))
+    plan = spark._jvm.PythonSQLUtils.explainString(table.where("Year = 1999")._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters" not in plan
+    assert table.where("Year = 1999").rdd.getNumPartitions() == 0
+
+
 def test_named_table_is_read_in_few_tasks_and_still_pruned(spark, small_dir):
     table = nav_table_register(spark, small_dir)
     assert table.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))

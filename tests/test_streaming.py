@@ -229,3 +229,13 @@ def test_feed_record_read_delivers_every_record_once(spark, odd_dir):
     got = Counter(tuple(r) for r in feed_record_read(spark, odd_dir).collect())
     want = Counter(tuple(r) for r in tables.feed(spark, odd_dir).collect())
     assert got == want
+
+
+def test_one_file_of_records_is_validated_by_many_tasks(spark, small_dir, tmp_path, monkeypatch):
+    from navlake.streaming import ingest
+
+    tasks, classify = [], ingest.classify_records
+    monkeypatch.setattr(ingest, "classify_records", lambda batch, **kw: tasks.append(batch.rdd.getNumPartitions()) or classify(batch, **kw))
+    settings = ingest.IngestSettings(table_path=f"{tmp_path}/table", checkpoint=f"{tmp_path}/checkpoint")
+    ingest.write_batch(tables.feed(spark, small_dir).limit(50).coalesce(1), 0, settings)
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
