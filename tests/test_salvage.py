@@ -3,11 +3,13 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.operators.dead_letter import unwrap_envelopes
 from navlake.operators.salvage import payload_elements, salvaged_quotes
+from navlake.plans import streams
 from navlake.plans.streams import reject_quote_salvage
 from tests.brute_force import classify, parse
 
@@ -70,3 +72,11 @@ def test_stored_rejects(spark, small_dir, odd_dir):
         got = Counter(map(tuple, salvaged_quotes(whole).select("partition", "offset", "pos", "Scheme_Code", "Scheme_Name").collect()))
         assert got == want and want
         assert reject_quote_salvage(spark, data_dir).count() >= sum(want.values())
+
+
+@pytest.mark.parametrize("query", [streams.reject_quote_salvage])
+def test_one_file_of_rejected_messages_is_read_by_many_tasks(spark, small_dir, monkeypatch, query):
+    tasks, unwrap = [], streams.unwrap_envelopes
+    monkeypatch.setattr(streams, "unwrap_envelopes", lambda records: tasks.append(records.rdd.getNumPartitions()) or unwrap(records))
+    query(spark, small_dir)
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
