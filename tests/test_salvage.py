@@ -74,7 +74,7 @@ def test_stored_rejects(spark, small_dir, odd_dir):
         assert reject_quote_salvage(spark, data_dir).count() >= sum(want.values())
 
 
-@pytest.mark.parametrize("query", [streams.reject_quote_salvage])
+@pytest.mark.parametrize("query", [streams.reject_quote_salvage, streams.dead_letter_replay])
 def test_one_file_of_rejected_messages_is_read_by_many_tasks(spark, small_dir, monkeypatch, query):
     tasks, unwrap = [], streams.unwrap_envelopes
     monkeypatch.setattr(streams, "unwrap_envelopes", lambda records: tasks.append(records.rdd.getNumPartitions()) or unwrap(records))
